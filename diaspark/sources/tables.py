@@ -70,6 +70,11 @@ class Tables:
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.base, name)
 
+    def override(self, name: str, df: DataFrame, cleaned: bool = False) -> Tables:
+        """Use ``df`` as table ``name`` (for example the stored rows of some runs)."""
+        self._cache[name] = df if cleaned else clean(df, name)
+        return self
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = clean(self.raw(name), name)
