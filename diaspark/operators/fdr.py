@@ -39,6 +39,8 @@ def _group_cols(df: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, li
 
 def _bucketed(points: DataFrame, gcols: list[str], score: str, buckets: int) -> DataFrame:
     """Attach ``_bucket``: the number of the group's quantile bounds below the score."""
+    if buckets < 2:
+        return points.withColumn("_bucket", F.lit(0))
     probs = [i / buckets for i in range(1, buckets)]
     bounds = points.groupBy(*gcols).agg(
         F.percentile_approx(F.col(score), probs, 1000).alias("_bounds")
