@@ -7,12 +7,13 @@ experiment-wide statistics, everything) on one task. Instead:
 
 1. rows are pre-aggregated to distinct ``(group, score)`` points with target and decoy
    counts (map-side partial aggregation absorbs ties and hot scores);
-2. each group's points are cut into ordered buckets at approximate quantiles of its
-   scores (a small per-group array of bucket bounds, broadcast by the join);
+2. each point gets an ordered bucket from its score alone (a signed logarithmic grid,
+   ``buckets`` steps per octave), so no data pass places the buckets;
 3. running sums and minima run inside ``(group, bucket)`` windows, and the totals of
    the buckets above or below are added from a small bucket-level table.
 
-The result is exact; the quantiles only balance the buckets.
+The result is exact; the buckets only split the work. The bucket-level tables (a few
+thousand rows per group) join back with whatever strategy AQE picks for their size.
 
 Estimator (counting): with ``T(x)``, ``D(x)`` the targets and decoys scoring at least
 ``x``, ``FDR(x) = min(1, D/T)``, or 1 when ``T = 0``; ``q(x)`` is the least ``FDR(y)``
@@ -38,20 +39,25 @@ def _group_cols(df: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, li
 
 
 def _bucketed(points: DataFrame, gcols: list[str], score: str, buckets: int) -> DataFrame:
-    """Attach ``_bucket``: the number of the group's quantile bounds below the score."""
+    """Attach ``_bucket``, an order-preserving integer key of the score.
+
+    Buckets are ``buckets`` steps per octave of ``|score|`` (a logarithmic grid, signed),
+    so no pass over the data is needed to place them and each holds scores within about
+    ``1/buckets`` relative of each other. The bucket tables hold at most a few thousand
+    rows per group."""
     if buckets < 2:
         return points.withColumn("_bucket", F.lit(0))
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = points.groupBy(*gcols).agg(
-        F.percentile_approx(F.col(score), probs, 1000).alias("_bounds")
-    )
-    # One row per group (runs), each an array of `buckets - 1` doubles.
-    return points.join(F.broadcast(bounds), gcols).select(
-        *points.columns,
-        F.aggregate(
-            "_bounds", F.lit(0), lambda acc, b: acc + F.when(b < F.col(score), 1).otherwise(0)
-        ).alias("_bucket"),
+    x = F.col(score)
+    offset = 1100 * buckets  # keeps every finite magnitude positive
+    mag = F.floor(F.log2(F.abs(x)) * F.lit(float(buckets))) + F.lit(offset)
+    inf = float("inf")
+    b = (
+        F.when(x == F.lit(inf), F.lit(3000 * buckets))
+        .when(x == F.lit(-inf), F.lit(-3000 * buckets))
+        .when(x == F.lit(0.0), F.lit(0))
+        .otherwise(F.signum(x) * F.greatest(mag, F.lit(1)))
     )
+    return points.withColumn("_bucket", b.cast("long"))
 
 
 def tail_counts(
@@ -88,7 +94,7 @@ def tail_counts(
     )
 
     w = Window.partitionBy(*gcols, "_bucket").orderBy(score).rowsBetween(Window.unboundedPreceding, 0)
-    out = pts.join(F.broadcast(bt), [*gcols, "_bucket"]).select(
+    out = pts.join(bt, [*gcols, "_bucket"]).select(
         *pts.columns,
         (F.col("_bt") - F.sum(t).over(w) + F.col(t) + F.col("_t_above")).alias("t_ge"),
         (F.col("_bd") - F.sum(d).over(w) + F.col(d) + F.col("_d_above")).alias("d_ge"),
@@ -136,7 +142,7 @@ def point_qvalues(
     if none_value is not None:
         q = F.coalesce(q, F.lit(float(none_value)))
     keep = [c for c in points.columns if c != _G]
-    out = tc.join(F.broadcast(below), [*gcols, "_bucket"]).select(*keep, q.alias("qvalue"))
+    out = tc.join(below, [*gcols, "_bucket"]).select(*keep, q.alias("qvalue"))
     return out
 
 

@@ -163,3 +163,10 @@ def matrix_completeness(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables = Tables(spark, sf_dir)
     runs = tables["run_files"].select(F.col("id").alias("run_id"))
     return mx.matrix_completeness(matrix_long(tables), runs)
+
+
+def write_training_set(spark: SparkSession, sf_dir: str, path: str) -> None:
+    """Write the stacked training table as comma-separated text with a header."""
+    from diaspark.sources.files import write_csv
+
+    write_csv(fr.training_set(Tables(spark, sf_dir)), path)
