@@ -170,3 +170,12 @@ def write_training_set(spark: SparkSession, sf_dir: str, path: str) -> None:
     from diaspark.sources.files import write_csv
 
     write_csv(fr.training_set(Tables(spark, sf_dir)), path)
+
+
+def fragment_qvalues_density(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per-run fragment q-values from smoothed target and decoy score densities."""
+    from diaspark.functions.columns import default_fragment_score
+    from diaspark.operators.density import density_qvalues
+
+    rows = fr.fragment_table(Tables(spark, sf_dir)).withColumn("score", default_fragment_score())
+    return density_qvalues(rows, "score").select("run_id", "feature_id", "transition_id", "protein_id", "score", "qvalue")
