@@ -146,7 +146,7 @@ def point_qvalues(
     return out
 
 
-def target_decoy_qvalues(
+def qvalue_points(
     rows: DataFrame,
     group_cols: Sequence[str],
     score: str,
@@ -156,12 +156,10 @@ def target_decoy_qvalues(
     none_value: float | None = None,
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Attach the per-group target-decoy q-value of each row's score as column ``out``.
+    """q-value of every distinct ``(group, score)`` of the rows (null scores left out).
 
-    Rows with a null score get a null q-value and are not counted. ``counted`` (a
-    boolean column, default all rows) selects the rows that make up T and D; every row
-    with a score still gets ``q`` at its score.
-    """
+    ``counted`` (a boolean column, default all rows) selects the rows that make up T and
+    D; every distinct score still gets ``q`` at that score."""
     c = F.lit(True) if counted is None else F.coalesce(counted, F.lit(False))
     scored = rows.filter(F.col(score).isNotNull())
     points = scored.groupBy(*group_cols, score).agg(
@@ -169,19 +167,54 @@ def target_decoy_qvalues(
         F.sum(F.when(c & (F.col(decoy) == 1), 1).otherwise(0)).alias("d"),
         F.sum(F.when(c, 1).otherwise(0)).alias("_c"),
     )
-    q = point_qvalues(
+    return point_qvalues(
         points,
         group_cols,
         score,
         counted=None if counted is None else "_c",
         buckets=buckets,
         none_value=none_value,
-    ).select(
+    ).select(*group_cols, score, F.col("qvalue").alias(out))
+
+
+def attach_qvalues(rows: DataFrame, points: DataFrame, group_cols: Sequence[str], score: str, out: str) -> DataFrame:
+    """Left-join point q-values onto rows by (group, score); null scores get null."""
+    q = points.select(
         *[F.col(g).alias(f"_qg{i}") for i, g in enumerate(group_cols)],
         F.col(score).alias("_qscore"),
-        F.col("qvalue").alias(out),
+        F.col(out),
     )
     cond = [F.col(g) == F.col(f"_qg{i}") for i, g in enumerate(group_cols)]
     cond.append(F.col(score) == F.col("_qscore"))
-    joined = rows.join(q, cond, "left")
-    return joined.select(*rows.columns, out)
+    return rows.join(q, cond, "left").select(*rows.columns, out)
+
+
+def qvalue_thresholds(points: DataFrame, group_cols: Sequence[str], score: str, qvalue: str, limit: float) -> DataFrame:
+    """Per group, the lowest score whose q-value is below ``limit``. As q never rises
+    with the score, ``q(x) < limit`` exactly when ``x`` reaches this threshold; rows can
+    be filtered by it before any q-value is joined to them."""
+    return (
+        points.filter(F.col(qvalue) < F.lit(limit))
+        .groupBy(*group_cols)
+        .agg(F.min(score).alias("_threshold"))
+    )
+
+
+def target_decoy_qvalues(
+    rows: DataFrame,
+    group_cols: Sequence[str],
+    score: str,
+    decoy: str = "decoy",
+    counted: Column | None = None,
+    out: str = "qvalue",
+    none_value: float | None = None,
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Attach the per-group target-decoy q-value of each row's score as column ``out``.
+
+    Rows with a null score get a null q-value and are not counted. ``counted`` (a
+    boolean column, default all rows) selects the rows that make up T and D; every row
+    with a score still gets ``q`` at its score.
+    """
+    points = qvalue_points(rows, group_cols, score, decoy, counted, out, none_value, buckets)
+    return attach_qvalues(rows, points, group_cols, score, out)

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from diaspark.functions.columns import DEFAULT_FDR, strictly_below
+from diaspark.operators.fdr import attach_qvalues, qvalue_thresholds
 
 METHODS = ("top1", "sum", "mean", "median")
 _TOPN = re.compile(r"^top([0-9]+)$")
@@ -112,6 +113,34 @@ def rollup(kept: DataFrame, kind: str, n: int | None, dedupe_shared: bool = Fals
     return kept.groupBy(*keys).agg(*aggs)
 
 
+def confident_rows(
+    rows: DataFrame,
+    points: DataFrame,
+    max_peakgroup_qvalue: float = DEFAULT_FDR,
+    max_fragment_qvalue: float = DEFAULT_FDR,
+) -> DataFrame:
+    """Kept fragment rows with their ``fragment_qvalue``, from rows carrying only
+    ``fragment_score`` and the per-run q-value points of all rows.
+
+    Rows are first cut at the run's score threshold (a table of one row per run), so
+    only confident rows are joined with the q-value points."""
+    thr = qvalue_thresholds(points, ["run_id"], "fragment_score", "fragment_qvalue", max_fragment_qvalue)
+    cut = (
+        rows.filter(strictly_below("peakgroup_qvalue", max_peakgroup_qvalue))
+        .join(thr, "run_id")
+        .filter(F.col("fragment_score") >= F.col("_threshold"))
+        .drop("_threshold")
+    )
+    with_q = attach_qvalues(cut, points, ["run_id"], "fragment_score", "fragment_qvalue")
+    return with_q.filter(strictly_below("fragment_qvalue", max_fragment_qvalue))
+
+
+def _kept(rows: DataFrame, points: DataFrame | None, max_pg: float, max_frag: float) -> DataFrame:
+    if points is None:
+        return kept_rows(rows, max_pg, max_frag)
+    return confident_rows(rows, points, max_pg, max_frag)
+
+
 def quantify_precursors(
     scored: DataFrame,
     allow: DataFrame,
@@ -119,15 +148,18 @@ def quantify_precursors(
     max_peakgroup_qvalue: float = DEFAULT_FDR,
     max_fragment_qvalue: float = DEFAULT_FDR,
     dedupe_shared: bool = False,
+    points: DataFrame | None = None,
 ) -> DataFrame:
     """One row per precursor-list entry with the method's intensity and RT.
 
     Entries with no kept fragment keep a row of nulls. With ``dedupe_shared`` a shared
-    peptide's fragment counts once instead of once per protein."""
+    peptide's fragment counts once instead of once per protein. When ``points`` (the
+    per-run q-value of every distinct score) is given, ``scored`` needs only
+    ``fragment_score`` and q-values are joined to confident rows alone."""
     kind, n = parse_method(method)
     rows = allowed_rows(scored, allow)
     plist = precursor_list(rows)
-    values = rollup(kept_rows(rows, max_peakgroup_qvalue, max_fragment_qvalue), kind, n, dedupe_shared)
+    values = rollup(_kept(rows, points, max_peakgroup_qvalue, max_fragment_qvalue), kind, n, dedupe_shared)
     return plist.join(values, ["run_id", "precursor_id"], "left").select(*QUANT_COLUMNS)
 
 
@@ -137,6 +169,7 @@ def quantify_all_methods(
     max_peakgroup_qvalue: float = DEFAULT_FDR,
     max_fragment_qvalue: float = DEFAULT_FDR,
     top_n: int = 3,
+    points: DataFrame | None = None,
 ) -> DataFrame:
     """top1, top<N>, sum, mean and median side by side, in one pass over the kept rows."""
     rows = allowed_rows(scored, allow)
@@ -144,7 +177,7 @@ def quantify_all_methods(
     keys = ["run_id", "precursor_id"]
     order_cols = _order_key(False)
     w = Window.partitionBy(*keys).orderBy(*order_cols)
-    kept = kept_rows(rows, max_peakgroup_qvalue, max_fragment_qvalue).withColumn("_rn", F.row_number().over(w))
+    kept = _kept(rows, points, max_peakgroup_qvalue, max_fragment_qvalue).withColumn("_rn", F.row_number().over(w))
     order = F.struct(*order_cols)
     values = kept.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("fragment_count"),
@@ -174,12 +207,13 @@ def approx_median(
     max_peakgroup_qvalue: float = DEFAULT_FDR,
     max_fragment_qvalue: float = DEFAULT_FDR,
     accuracy: int = 10000,
+    points: DataFrame | None = None,
 ) -> DataFrame:
     """Median roll-up with a bounded-memory quantile sketch instead of buffering each
     group: every value is an actual value whose rank is within ``n / accuracy``."""
     rows = allowed_rows(scored, allow)
     plist = precursor_list(rows)
-    values = kept_rows(rows, max_peakgroup_qvalue, max_fragment_qvalue).groupBy("run_id", "precursor_id").agg(
+    values = _kept(rows, points, max_peakgroup_qvalue, max_fragment_qvalue).groupBy("run_id", "precursor_id").agg(
         F.percentile_approx("apex_intensity", 0.5, accuracy).alias("intensity"),
         F.percentile_approx("rt_apex", 0.5, accuracy).alias("rt"),
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from diaspark.functions.columns import DEFAULT_FRAGMENT_WEIGHTS, linear_score, rt_length
-from diaspark.operators.fdr import target_decoy_qvalues
+from diaspark.operators.fdr import qvalue_points, target_decoy_qvalues
 from diaspark.sources.schemas import CLASSIFIER_FEATURES
 
 MODEL_SCHEMA = T.StructType(
@@ -81,6 +81,18 @@ def with_features(rows: DataFrame) -> DataFrame:
     return rows.withColumn("rt_length", rt_length())
 
 
+def fragment_scores(fragments: DataFrame, model: LinearModel | None = None, score_col: str = "fragment_score") -> DataFrame:
+    """Rows with the model's score (no q-values)."""
+    model = model or LinearModel.default_fragment()
+    scored = with_features(fragments).withColumn(score_col, model.score())
+    return scored if "rt_length" in fragments.columns else scored.drop("rt_length")
+
+
+def fragment_qvalue_points(scored: DataFrame, score_col: str = "fragment_score", qvalue_col: str = "fragment_qvalue") -> DataFrame:
+    """Per-run q-value of every distinct fragment score, counted over all rows."""
+    return qvalue_points(scored, ["run_id"], score_col, "decoy", out=qvalue_col)
+
+
 def score_fragments(
     fragments: DataFrame,
     model: LinearModel | None = None,

@@ -14,7 +14,7 @@ from diaspark.functions.columns import DEFAULT_FDR
 from diaspark.operators import fragments as fr
 from diaspark.operators import matrix as mx
 from diaspark.operators import quantify as qt
-from diaspark.operators.scoring import LinearModel, save_model
+from diaspark.operators.scoring import LinearModel, fragment_qvalue_points, fragment_scores, save_model
 from diaspark.operators.scoring import score_fragments as _score
 from diaspark.sources.tables import Tables
 
@@ -95,13 +95,15 @@ def precursor_quantities(
     dedupe_shared: bool = False,
 ) -> DataFrame:
     qt.parse_method(method)
+    scored = fragment_scores(fr.fragment_table(tables), model)
     return qt.quantify_precursors(
-        scored_fragments(tables, model),
+        scored,
         fr.global_allow_list(tables),
         method,
         max_peakgroup_qvalue,
         max_fragment_qvalue,
         dedupe_shared,
+        points=fragment_qvalue_points(scored),
     )
 
 
@@ -120,13 +122,15 @@ def quantify_dedupe_shared(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quantify_all_methods(spark: SparkSession, sf_dir: str) -> DataFrame:
     """top1, top3, sum, mean and median side by side per precursor-list entry."""
     tables = Tables(spark, sf_dir)
-    return qt.quantify_all_methods(scored_fragments(tables), fr.global_allow_list(tables))
+    scored = fragment_scores(fr.fragment_table(tables))
+    return qt.quantify_all_methods(scored, fr.global_allow_list(tables), points=fragment_qvalue_points(scored))
 
 
 def approx_median_intensity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Median roll-up with a quantile sketch (bounded memory per group)."""
     tables = Tables(spark, sf_dir)
-    return qt.approx_median(scored_fragments(tables), fr.global_allow_list(tables))
+    scored = fragment_scores(fr.fragment_table(tables))
+    return qt.approx_median(scored, fr.global_allow_list(tables), points=fragment_qvalue_points(scored))
 
 
 def matrix_long(
