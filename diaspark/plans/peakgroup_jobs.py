@@ -190,3 +190,11 @@ def run_qc_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_identified_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Approximate identified precursors, peptides and proteins per run."""
     return rt.approx_identified_counts(Tables(spark, sf_dir))
+
+
+def apply_stored_weights(spark: SparkSession, sf_dir: str, weights_path: str, group_id: str = "precursor") -> DataFrame:
+    """Apply a stored peak-group weight table (as written by the weight-learning job)."""
+    from diaspark.operators.peakgroup_model import WEIGHTS_SCHEMA, weights_from_frame
+
+    weights, intercept = weights_from_frame(spark.read.schema(WEIGHTS_SCHEMA).parquet(weights_path))
+    return pg.apply_peakgroup_weights(Tables(spark, sf_dir), weights, intercept, group_id)

@@ -21,6 +21,7 @@ from diaspark.functions.columns import DEFAULT_PEAKGROUP_WEIGHTS
 from diaspark.operators import alignment as al
 from diaspark.operators import peakgroups as pg
 from diaspark.operators import rt
+from diaspark.operators.audit import require_valid_library
 from diaspark.operators.fragments import run_names
 from diaspark.plans.quantification import matrix_long
 from diaspark.plans.training_jobs import learned_peakgroup_weights
@@ -59,8 +60,11 @@ def rescored_tables(
     return t
 
 
-def optimized_workflow(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Classifier-side workflow with the default peak-group weights; long matrix (top3)."""
+def optimized_workflow(spark: SparkSession, sf_dir: str, continue_on_invalid_library: bool = False) -> DataFrame:
+    """Classifier-side workflow with the default peak-group weights; long matrix (top3).
+
+    Stops first when the assay library fails its checks, unless told to continue."""
+    require_valid_library(Tables(spark, sf_dir), continue_on_invalid_library)
     return matrix_long(rescored_tables(spark, sf_dir, DEFAULT_PEAKGROUP_WEIGHTS, "feature_id"))
 
 
@@ -87,9 +91,10 @@ def alignment_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return al.alignment_matrix(aligned(tables), run_names(tables))
 
 
-def baseline_workflow(spark: SparkSession, sf_dir: str) -> DataFrame:
+def baseline_workflow(spark: SparkSession, sf_dir: str, continue_on_invalid_library: bool = False) -> DataFrame:
     """Learned weights on a subsample, applied to all runs, then global inference,
-    export, alignment and the matrix."""
+    export, alignment and the matrix. Stops first when the library fails its checks."""
+    require_valid_library(Tables(spark, sf_dir), continue_on_invalid_library)
     weights = learned_peakgroup_weights(Tables(spark, sf_dir))
     tables = rescored_tables(spark, sf_dir, weights, "precursor")
     return al.alignment_matrix(aligned(tables), run_names(tables))

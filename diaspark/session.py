@@ -8,6 +8,28 @@ import os
 from pyspark.sql import SparkSession
 
 
+# Settings for large runs: adaptive execution re-plans joins and partition counts from
+# runtime sizes, splits skewed shuffle partitions (a run holding a large share of rows)
+# and broadcasts only sides measured under the threshold.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+}
+
+
+def configure(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """Apply :data:`RECOMMENDED_CONF` to a session builder."""
+    for k, v in RECOMMENDED_CONF.items():
+        builder = builder.config(k, v)
+    return builder
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir`` or the context's
     checkpoint directory). Jobs that store state or cut lineage write only below it."""
