@@ -81,9 +81,9 @@ def write_scored_fragments(
 
 def write_fragment_table(spark: SparkSession, sf_dir: str, out_dir: str) -> None:
     """Write the fragment table partitioned by run."""
-    fr.fragment_table(Tables(spark, sf_dir)).write.mode("overwrite").partitionBy("run_id").parquet(
-        f"{out_dir}/fragment_table"
-    )
+    # Rows ordered by precursor and retention time inside each run's files.
+    rows = fr.fragment_table(Tables(spark, sf_dir)).sortWithinPartitions("run_id", "precursor_id", "rt_apex")
+    rows.write.mode("overwrite").partitionBy("run_id").parquet(f"{out_dir}/fragment_table")
 
 
 def precursor_quantities(

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Column names of older extracts and the names used here.
@@ -55,3 +55,18 @@ def read_stacked(spark: SparkSession, paths: list[str], sep: str = ",", tag: str
         frames.append(df.withColumn(tag, F.lit(stem)) if tag not in names else df)
     common = [c for c in frames[0].columns if all(c in f.columns for f in frames[1:]) and "__dup" not in c]
     return reduce(DataFrame.unionByName, [f.select(*common) for f in frames])
+
+
+def read_isolation_windows(spark: SparkSession, path: str) -> DataFrame:
+    """Isolation windows from a tab-separated file with a header (header names may carry
+    trailing blanks): one row per window with ``window_index`` in file order. The file is
+    an instrument method of a few dozen lines, so numbering it in one window is fine."""
+    raw = spark.read.option("sep", "\t").option("header", True).csv(path)
+    start, end = raw.columns[0], raw.columns[1]
+    return raw.select(
+        F.monotonically_increasing_id().alias("_pos"),
+        F.col(f"`{start}`").cast("double").alias("window_start"),
+        F.col(f"`{end}`").cast("double").alias("window_end"),
+    ).select(
+        F.row_number().over(Window.orderBy("_pos")).cast("int").alias("window_index"), "window_start", "window_end"
+    )

@@ -1,7 +1,7 @@
 import os
 import tempfile
 
-from diaspark.sources.files import read_stacked
+from diaspark.sources.files import read_isolation_windows, read_stacked
 
 
 def test_stacking_keeps_common_columns_by_name(spark):
@@ -24,3 +24,12 @@ def test_legacy_names_are_read_by_name(spark):
     df = read_stacked(spark, [a])
     assert df.columns == ["feature_id", "precursor_id", "file_id"]
     assert tuple(df.collect()[0]) == ("5", "7", "old")
+
+
+def test_isolation_window_file(spark):
+    d = tempfile.mkdtemp(prefix="diaspark-files-")
+    p = os.path.join(d, "windows.txt")
+    with open(p, "w") as f:
+        f.write("start   \tend\n350\t370\n370\t390\n")
+    rows = [tuple(r) for r in read_isolation_windows(spark, p).orderBy("window_index").collect()]
+    assert rows == [(1, 350.0, 370.0), (2, 370.0, 390.0)]
