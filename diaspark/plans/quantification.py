@@ -15,7 +15,7 @@ from diaspark.operators import fragments as fr
 from diaspark.operators import matrix as mx
 from diaspark.operators import quantify as qt
 from diaspark.operators.scoring import LinearModel, fragment_qvalue_points, fragment_scores, save_model
-from diaspark.operators.scoring import score_fragments as _score
+from diaspark.operators.fdr import attach_qvalues
 from diaspark.sources.tables import Tables
 
 
@@ -45,8 +45,17 @@ def training_set(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def scored_fragments(tables: Tables, model: LinearModel | None = None) -> DataFrame:
-    """All fragment-table columns plus ``fragment_score`` and per-run ``fragment_qvalue``."""
-    return _score(fr.fragment_table(tables), model)
+    """All fragment-table columns plus ``fragment_score`` and per-run ``fragment_qvalue``.
+
+    The scored rows feed both the q-value points and the rows they are joined back to;
+    they are persisted so the fragment-table joins run once (lost blocks are recomputed
+    from lineage)."""
+    return _score_points(fragment_scores(fr.fragment_table(tables), model).persist())
+
+
+def _score_points(scored: DataFrame) -> DataFrame:
+    points = fragment_qvalue_points(scored)
+    return attach_qvalues(scored, points, ["run_id"], "fragment_score", "fragment_qvalue")
 
 
 def score_fragments(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -95,7 +104,7 @@ def precursor_quantities(
     dedupe_shared: bool = False,
 ) -> DataFrame:
     qt.parse_method(method)
-    scored = fragment_scores(fr.fragment_table(tables), model)
+    scored, points = scores_and_points(tables, model)
     return qt.quantify_precursors(
         scored,
         fr.global_allow_list(tables),
@@ -103,10 +112,17 @@ def precursor_quantities(
         max_peakgroup_qvalue,
         max_fragment_qvalue,
         dedupe_shared,
-        points=fragment_qvalue_points(scored),
+        points=points,
     )
 
 
+def scores_and_points(tables: Tables, model: LinearModel | None = None) -> tuple[DataFrame, DataFrame]:
+    """Scored fragment rows (without q-values) and the per-run q-value of every distinct
+    score. Both are read several times by the roll-up, so both are persisted."""
+    scored = fragment_scores(fr.fragment_table(tables), model).persist()
+    return scored, fragment_qvalue_points(scored).persist()
+
+
 def quantify_precursors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Top-3 intensity and RT per precursor-list entry at 1% peak-group and fragment FDR."""
     return precursor_quantities(Tables(spark, sf_dir))
@@ -122,15 +138,15 @@ def quantify_dedupe_shared(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quantify_all_methods(spark: SparkSession, sf_dir: str) -> DataFrame:
     """top1, top3, sum, mean and median side by side per precursor-list entry."""
     tables = Tables(spark, sf_dir)
-    scored = fragment_scores(fr.fragment_table(tables))
-    return qt.quantify_all_methods(scored, fr.global_allow_list(tables), points=fragment_qvalue_points(scored))
+    scored, points = scores_and_points(tables)
+    return qt.quantify_all_methods(scored, fr.global_allow_list(tables), points=points)
 
 
 def approx_median_intensity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Median roll-up with a quantile sketch (bounded memory per group)."""
     tables = Tables(spark, sf_dir)
-    scored = fragment_scores(fr.fragment_table(tables))
-    return qt.approx_median(scored, fr.global_allow_list(tables), points=fragment_qvalue_points(scored))
+    scored, points = scores_and_points(tables)
+    return qt.approx_median(scored, fr.global_allow_list(tables), points=points)
 
 
 def matrix_long(
@@ -140,7 +156,7 @@ def matrix_long(
     max_peakgroup_qvalue: float = DEFAULT_FDR,
     max_fragment_qvalue: float = DEFAULT_FDR,
 ) -> DataFrame:
-    quant = precursor_quantities(tables, method, model, max_peakgroup_qvalue, max_fragment_qvalue)
+    quant = precursor_quantities(tables, method, model, max_peakgroup_qvalue, max_fragment_qvalue).persist()
     return mx.quant_matrix(quant, fr.run_names(tables))
 
 
@@ -159,7 +175,7 @@ def write_quant_matrix(spark: SparkSession, sf_dir: str, out_path: str, method:
 
 def consensus_rt(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Consensus RT per quantified precursor and each run's deviation from it."""
-    return mx.consensus_rt(precursor_quantities(Tables(spark, sf_dir)))
+    return mx.consensus_rt(precursor_quantities(Tables(spark, sf_dir)).persist())
 
 
 def matrix_completeness(spark: SparkSession, sf_dir: str) -> DataFrame:
