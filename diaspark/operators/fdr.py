@@ -72,7 +72,9 @@ def tail_counts(
     ``t_ge``/``d_ge`` (counts scoring at least the point), ``t_total``/``d_total``
     and ``_bucket``."""
     points, gcols = _group_cols(points, group_cols)
-    pts = _bucketed(points, gcols, score, buckets)
+    # Read twice (bucket totals, then the scan inside buckets): persisted once. Points
+    # are distinct scores, already far fewer than rows.
+    pts = _bucketed(points, gcols, score, buckets).persist()
 
     bt = pts.groupBy(*gcols, "_bucket").agg(F.sum(t).alias("_bt"), F.sum(d).alias("_bd"))
     wb = Window.partitionBy(*gcols).orderBy("_bucket")
@@ -129,7 +131,7 @@ def point_qvalues(
     tc = tail_counts(points, group_cols, score, t, d, buckets)
     tc, gcols = _group_cols(tc, group_cols)
     is_counted = F.lit(True) if counted is None else (F.col(counted) > 0)
-    tc = tc.withColumn("_fdr", F.when(is_counted, fdr_expr(F.col("t_ge"), F.col("d_ge"))))
+    tc = tc.withColumn("_fdr", F.when(is_counted, fdr_expr(F.col("t_ge"), F.col("d_ge")))).persist()
 
     wb = Window.partitionBy(*gcols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     below = (
