@@ -70,3 +70,18 @@ def read_isolation_windows(spark: SparkSession, path: str) -> DataFrame:
     ).select(
         F.row_number().over(Window.orderBy("_pos")).cast("int").alias("window_index"), "window_start", "window_end"
     )
+
+
+def read_run_exports(spark: SparkSession, folder: str, pattern: str = "*.tsv", sep: str = "\t") -> DataFrame:
+    """All per-run text exports below ``folder`` (recursively, matching ``pattern``),
+    each row tagged with ``run``: its file name up to the first dot. One scan; the files
+    must share one header."""
+    df = (
+        spark.read.option("sep", sep)
+        .option("header", True)
+        .option("recursiveFileLookup", True)
+        .option("pathGlobFilter", pattern)
+        .csv(folder)
+    )
+    name = F.regexp_replace(F.col("_metadata.file_name"), r"^\s+|\s+$", "")
+    return df.withColumn("run", F.substring_index(name, ".", 1))
