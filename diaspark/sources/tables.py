@@ -9,9 +9,10 @@ Cleaning is the same for every job:
   deduplicated on their natural key, whose equal rows are exact copies; this hashes
   a few columns instead of all of them.
 
-Per-run tables are hash-partitioned on ``(run_id, feature_id)`` by the
-deduplication, which is the same partitioning the fact joins need, so the join
-reuses that shuffle instead of adding one.
+Deduplication is an aggregation with a map-side partial step, so copies collapse
+inside each input partition before anything is shuffled: even a single row delivered
+millions of times never gathers on one task. (Hash-partitioning on the join key first
+would save one shuffle but would send every copy of a hot row to one task.)
 """
 
 from __future__ import annotations
@@ -51,9 +52,7 @@ def clean(df: DataFrame, name: str) -> DataFrame:
     """NaN to null, then one row per natural key (per-run tables) or distinct rows."""
     df = nan_as_null(df)
     if name in RUN_TABLE_KEYS:
-        keys = RUN_TABLE_KEYS[name]
-        # Partition on (run_id, feature id) so the later fact joins on that key reuse it.
-        return df.repartition(keys[0], keys[1]).dropDuplicates(keys)
+        return df.dropDuplicates(RUN_TABLE_KEYS[name])
     if name == "peptide_protein_mapping":
         return df.distinct()
     return df
