@@ -13,13 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from diaspark.functions.broadcast import per_run
 from diaspark.functions.columns import DEFAULT_FDR, strictly_below
 
 
 def mapped_rt(rows: DataFrame, mapping: DataFrame, rt: str = "rt") -> DataFrame:
     """Add ``ref_rt``: the RT on the reference run's scale."""
     m = mapping.select("run_id", F.col("slope").alias("_a"), F.col("intercept").alias("_b"))
-    j = rows.join(m, "run_id", "left")
+    j = rows.join(per_run(m), "run_id", "left")
     ok = F.col("_a").isNotNull() & F.col("_b").isNotNull()
     return j.withColumn("ref_rt", F.when(ok, F.col("_b") + F.col("_a") * F.col(rt)).otherwise(F.col(rt))).drop("_a", "_b")
 
@@ -77,7 +78,7 @@ def align_features(
 
 def alignment_matrix(aligned: DataFrame, names: DataFrame) -> DataFrame:
     """Long precursor-by-run intensities of the aligned peak groups (pivot at the sink)."""
-    return aligned.join(names.select("run_id", "run_name"), "run_id", "left").select(
+    return aligned.join(per_run(names.select("run_id", "run_name")), "run_id", "left").select(
         "precursor_id", "run_id", "run_name", "intensity", "rt"
     )
 

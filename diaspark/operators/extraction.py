@@ -16,6 +16,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from diaspark.functions.broadcast import per_run
 
 def mz_cell(mz, ppm: float):
     return F.floor(F.log(mz) / F.lit(math.log1p(ppm * 1e-6))).cast("long")
@@ -46,7 +47,7 @@ def extract_chromatograms(
     j = pk.join(tr, "_cell").filter(F.abs(F.col("mz") - F.col("product_mz")) <= F.col("product_mz") * F.lit(half))
     if calibration is not None:
         cal = calibration.select("run_id", F.col("slope").alias("_a"), F.col("intercept").alias("_b"))
-        j = j.join(cal, "run_id", "left")
+        j = j.join(per_run(cal), "run_id", "left")
         expected = F.col("_b") + F.col("_a") * F.col("library_rt")
         inside = F.abs(F.col("rt") - expected) <= F.lit(rt_window / 2)
         j = j.filter(F.coalesce(inside, F.lit(True)))

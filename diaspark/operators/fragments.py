@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from diaspark.functions.broadcast import per_run
 from diaspark.functions.columns import DEFAULT_FDR, run_name, strictly_below
 from diaspark.sources.schemas import FRAGMENT_SUBSCORES
 from diaspark.sources.tables import Tables
@@ -210,6 +211,6 @@ def training_set(tables: Tables) -> DataFrame:
         tables["feature_transition"]
         .join(feat, ["run_id", "feature_id"])
         .join(prec, "precursor_id")
-        .join(names, "run_id", "left")
+        .join(per_run(names), "run_id", "left")
     )
     return rows.select(*TRAINING_COLUMNS)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from diaspark.functions.broadcast import per_run
 MATRIX_COLUMNS = ["protein", "peptide", "precursor", "charge", "rt", "run_id", "run_name", "intensity"]
 
 
@@ -28,7 +29,7 @@ def quant_matrix(quant: DataFrame, names: DataFrame) -> DataFrame:
     present = quant.filter(F.col("intensity").isNotNull())
     return (
         present.join(rt, "precursor_id", "left")
-        .join(names.select("run_id", "run_name"), "run_id", "left")
+        .join(per_run(names.select("run_id", "run_name")), "run_id", "left")
         .select(
             F.col("protein_accession").alias("protein"),
             F.col("modified_sequence").alias("peptide"),

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from diaspark.functions.broadcast import per_run
 from diaspark.functions.columns import DEFAULT_FDR, DEFAULT_PEAKGROUP_WEIGHTS, linear_score, strictly_below
 from diaspark.operators.fdr import target_decoy_qvalues
 from diaspark.sources.tables import Tables
@@ -229,7 +230,7 @@ def export_peakgroups(
         .join(pep, "peptide_id")
         .join(ms2, ["run_id", "feature_id"], "left")
         .join(frags, ["run_id", "feature_id"], "left")
-        .join(names.select("run_id", "run_name"), "run_id", "left")
+        .join(per_run(names.select("run_id", "run_name")), "run_id", "left")
     )
     return rows.select(
         "run_id",

@@ -22,6 +22,7 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from diaspark.functions.broadcast import per_run
 from diaspark.functions.columns import DEFAULT_FDR, strictly_below
 from diaspark.operators.fdr import attach_qvalues, qvalue_thresholds
 
@@ -127,7 +128,7 @@ def confident_rows(
     thr = qvalue_thresholds(points, ["run_id"], "fragment_score", "fragment_qvalue", max_fragment_qvalue)
     cut = (
         rows.filter(strictly_below("peakgroup_qvalue", max_peakgroup_qvalue))
-        .join(thr, "run_id")
+        .join(per_run(thr), "run_id")
         .filter(F.col("fragment_score") >= F.col("_threshold"))
         .drop("_threshold")
     )
