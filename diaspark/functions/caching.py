@@ -1,0 +1,19 @@
+"""Persisting an intermediate that one job reads several times, privately.
+
+Spark matches cached data by query plan, and two reads of the same folder have the same
+plan even when files were added in between. A job that persisted, say, scored rows of
+a folder could hand them to a later job over the grown folder. Each persisted
+intermediate therefore carries a constant column unique to the call, so its plan
+matches nothing else; the column is dropped again right away."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def persist_private(df: DataFrame) -> DataFrame:
+    """``df`` persisted (memory, spilling to disk) under a plan no other call shares."""
+    return df.withColumn("_call", F.lit(uuid.uuid4().hex)).persist().drop("_call")

@@ -27,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from diaspark.functions.caching import persist_private
+
 DEFAULT_BUCKETS = 64
 
 _G = "_grp"
@@ -74,7 +76,7 @@ def tail_counts(
     points, gcols = _group_cols(points, group_cols)
     # Read twice (bucket totals, then the scan inside buckets): persisted once. Points
     # are distinct scores, already far fewer than rows.
-    pts = _bucketed(points, gcols, score, buckets).persist()
+    pts = persist_private(_bucketed(points, gcols, score, buckets))
 
     bt = pts.groupBy(*gcols, "_bucket").agg(F.sum(t).alias("_bt"), F.sum(d).alias("_bd"))
     wb = Window.partitionBy(*gcols).orderBy("_bucket")
@@ -131,7 +133,7 @@ def point_qvalues(
     tc = tail_counts(points, group_cols, score, t, d, buckets)
     tc, gcols = _group_cols(tc, group_cols)
     is_counted = F.lit(True) if counted is None else (F.col(counted) > 0)
-    tc = tc.withColumn("_fdr", F.when(is_counted, fdr_expr(F.col("t_ge"), F.col("d_ge")))).persist()
+    tc = persist_private(tc.withColumn("_fdr", F.when(is_counted, fdr_expr(F.col("t_ge"), F.col("d_ge")))))
 
     wb = Window.partitionBy(*gcols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     below = (

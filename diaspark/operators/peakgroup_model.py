@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from diaspark.functions.caching import persist_private
 from diaspark.functions.columns import linear_score
 from diaspark.operators.fdr import target_decoy_qvalues
 from diaspark.operators.peakgroups import rank_in_group
@@ -105,7 +106,7 @@ def learn_weights(
     would leave those peak groups unscored when the model is applied."""
     with_nulls = rows.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in features]).first()
     usable = [c for c in features if with_nulls[c] == 0]
-    data = rows.select("run_id", "precursor_id", "feature_id", "decoy", *usable).persist()
+    data = persist_private(rows.select("run_id", "precursor_id", "feature_id", "decoy", *usable))
     first, sign = best_single_subscore(data, usable)
     total = np.zeros(len(usable))
     fits = 0
@@ -126,7 +127,6 @@ def learn_weights(
         if n > 0:
             total += vec / n
             fits += 1
-    data.unpersist()
     avg = total / max(fits, 1)
     weights = dict(zip(usable, np.round(avg, 12).tolist()))
     return [(c, float(weights.get(c, 0.0))) for c in features]

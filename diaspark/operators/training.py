@@ -22,6 +22,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from diaspark.functions.caching import persist_private
 from diaspark.functions.columns import target_label
 from diaspark.operators.fdr import target_decoy_qvalues
 from diaspark.operators.scoring import LinearModel, with_features
@@ -126,7 +127,7 @@ def cv_probability(
     data = assign_folds(complete(rows, features), seed).select(
         "run_id", "feature_id", "transition_id", "fold", "decoy", "target", *features
     )
-    data = data.persist()
+    data = persist_private(data)
     # Standardisation statistics of every (run, fold); applied to the fold's own rows
     # when it trains and to the other fold's rows when it scores them.
     st_aggs = []
@@ -135,7 +136,7 @@ def cv_probability(
     stats = data.groupBy("run_id", "fold").agg(*st_aggs)
     for c in features:
         stats = stats.withColumn(f"s_{c}", F.when(F.coalesce(F.col(f"s_{c}"), F.lit(0.0)) == 0, 1.0).otherwise(F.col(f"s_{c}")))
-    stats = stats.persist()
+    stats = persist_private(stats)
     groups = [(r["run_id"], r["fold"]) for r in stats.select("run_id", "fold").collect()]
     beta = {g: np.zeros(k + 1) for g in groups}
 

@@ -42,9 +42,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over given inputs, below the checkpoint folder, so
-    that a rerun or restart finds its earlier state."""
+    that a rerun or restart finds its earlier state. State is kept per library version:
+    a new version never resumes from results an older one stored."""
+    from diaspark import __version__
+
     token = hashlib.sha1("\x00".join(os.path.abspath(i) for i in inputs).encode()).hexdigest()[:16]
-    return os.path.join(checkpoint_root(spark), "diaspark", job, token)
+    return os.path.join(checkpoint_root(spark), "diaspark", f"v{__version__}", job, token)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -1,0 +1,14 @@
+import os
+import tempfile
+
+from diaspark.functions.caching import persist_private
+
+
+def test_private_persist_never_serves_an_older_folder_state(spark):
+    d = os.path.join(tempfile.mkdtemp(prefix="diaspark-cache-"), "t")
+    spark.range(5).write.parquet(d)
+    first = persist_private(spark.read.parquet(d))
+    assert first.count() == 5
+    spark.range(5, 8).write.mode("append").parquet(d)
+    again = persist_private(spark.read.parquet(d))
+    assert again.count() == 8
