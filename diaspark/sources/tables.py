@@ -65,10 +65,6 @@ class Tables:
         self.spark = spark
         self.base = base
         self._cache: dict[str, DataFrame] = {}
-        # Jobs persist intermediates they read twice. Spark matches cached data by the
-        # paths it was read from, so data cached by an earlier job over this folder is
-        # refreshed: a job always sees the tables as they are now.
-        spark.catalog.refreshByPath(base)
 
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.base, name)
