@@ -1,19 +1,17 @@
-"""Persisting an intermediate that one job reads several times, privately.
+"""Intermediates that one job reads several times.
 
-Spark matches cached data by query plan, and two reads of the same folder have the same
-plan even when files were added in between. A job that persisted, say, scored rows of
-a folder could hand them to a later job over the grown folder. Each persisted
-intermediate therefore carries a constant column unique to the call, so its plan
-matches nothing else; the column is dropped again right away."""
+Persisting them inside library functions that return lazy DataFrames leaves cached
+blocks nobody releases: in a long session (many jobs on one driver) they accumulated
+until broadcasts failed for lack of memory, and Spark matched cached plans of a folder
+across jobs even after files were added. So the library does not cache: repeated
+subplans are left to Spark's exchange reuse, and callers that run one job per session
+may persist the result themselves."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def persist_private(df: DataFrame) -> DataFrame:
-    """``df`` persisted (memory, spilling to disk) under a plan no other call shares."""
-    return df.withColumn("_call", F.lit(uuid.uuid4().hex)).persist().drop("_call")
+    """Mark an intermediate read several times by one job; returned unchanged (see above)."""
+    return df
