@@ -32,9 +32,13 @@ BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 BYTE_VALUES[ord("A") : ord("Z") + 1] = BYTE_VALUES[ord("a") : ord("z") + 1]
 
 
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``n`` powers of BASE and of its inverse, from 0 on, modulo 2**64."""
+    return _powers(max(BLOCK_BYTES, 1 << n.bit_length()))
+
+
 @lru_cache(maxsize=1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of BASE and of its inverse, modulo 2**64."""
     up, down = np.full(n, BASE, np.uint64), np.full(n, pow(BASE, -1, 1 << 64), np.uint64)
     up[0] = down[0] = 1
     return np.cumprod(up), np.cumprod(down)
@@ -56,7 +60,7 @@ def hashed_words(texts: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, n
     opens[1:] &= ~word[:-1] | first[1:-1]
     closes[:-1] &= ~word[1:] | first[1:-1]
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    up, down = _powers(max(BLOCK_BYTES, 1 << int(len(raw)).bit_length()))
+    up, down = powers(len(raw))
     total = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(BYTE_VALUES[raw] * up[: len(raw)], out=total[1:])
     return mix((total[end] - total[start]) * down[start]), np.searchsorted(start, bounds)
