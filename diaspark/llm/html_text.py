@@ -13,7 +13,7 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,16 +93,17 @@ def main_text(source: str) -> str:
     return "\n".join(text for text, _, aside in lines[best[0] : best[1]] if not aside)
 
 
-def extract_main_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
-    """``(id_col, text)``: the article of each whole page, character references decoded, white
-    space inside a block as one space, blocks in page order joined by one newline.
+def extract_main_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(id_col, *keep, text)``: the article of each whole page, character references decoded,
+    white space inside a block as one space, blocks in page order joined by one newline.
 
     A null or empty page, or one without an article, has an empty text; unclosed elements end
-    with the page; repeated rows are each returned; other columns are ignored."""
+    with the page; repeated rows are each returned; columns not in ``keep`` are ignored."""
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            yield pd.DataFrame({"id": frame["id"], "text": [main_text(t) for t in frame["html"]]})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pa.array([main_text(t or "") for t in batch.column(batch.num_columns - 1).to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], texts], names=[*batch.schema.names[:-1], "text"])
 
-    rows = pages.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(html_col).cast("string"), F.lit("")).alias("html"))
-    return rows.mapInPandas(run, "id bigint, text string").withColumnRenamed("id", id_col)
+    rows = pages.select(id_col, *keep, F.col(html_col).cast("string").alias("text"))
+    return rows.mapInArrow(run, rows.schema)

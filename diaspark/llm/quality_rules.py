@@ -133,4 +133,7 @@ def judged(docs: DataFrame, rules: list[Rule], least_words: int = 50) -> DataFra
     of them repeated), ``failed_rule`` and ``kept`` (neither failed)."""
     out = text_statistics(docs)
     out = out.withColumn("base_failed", (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))).withColumn("failed_rule", failed_rule(rules))
-    return out.withColumn("kept", ~F.col("base_failed") & F.col("failed_rule").isNull())
+    # the optimizer moves a filter on kept below what it is made of, and would then compute the
+    # statistics once for every use; it leaves a filter on a value that depends on the row's place
+    here = F.monotonically_increasing_id() >= 0
+    return out.withColumn("kept", here & ~F.col("base_failed") & F.col("failed_rule").isNull())
