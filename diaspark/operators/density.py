@@ -16,13 +16,15 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from diaspark.functions.broadcast import per_run
+
 
 def density_qvalues(rows: DataFrame, score: str, decoy: str = "decoy", bins: int = 512, out: str = "qvalue") -> DataFrame:
     scored = rows.filter(F.col(score).isNotNull())
     rng = scored.groupBy("run_id").agg(F.min(score).alias("_lo"), F.max(score).alias("_hi"))
     width = F.greatest((F.col("_hi") - F.col("_lo")) / F.lit(bins), F.lit(1e-12))
     cell = F.least(F.floor((F.col(score) - F.col("_lo")) / width), F.lit(bins - 1)).cast("int")
-    with_cell = scored.join(rng, "run_id").withColumn("_cell", cell)
+    with_cell = scored.join(per_run(rng), "run_id").withColumn("_cell", cell)
     hist = with_cell.groupBy("run_id", decoy, "_cell").agg(F.count(F.lit(1)).alias("_n"))
     # Silverman bandwidth in grid cells, per run and class.
     bw = (
@@ -36,7 +38,7 @@ def density_qvalues(rows: DataFrame, score: str, decoy: str = "decoy", bins: int
             ).alias("_h"),
         )
     )
-    reach = int(math.ceil(3 * bins / 8))  # kernel support: at most 3 bandwidths, bounded by the grid
+    reach = math.ceil(1.6 * bins)  # 3 bandwidths: a deviation is at most half the range, so none exceeds this
     offsets = rows.sparkSession.range(-reach, reach + 1).select(F.col("id").cast("int").alias("_off"))
     smooth = (
         hist.join(bw, ["run_id", decoy])
@@ -44,10 +46,10 @@ def density_qvalues(rows: DataFrame, score: str, decoy: str = "decoy", bins: int
         .select(
             "run_id",
             decoy,
-            (F.col("_cell") + F.col("_off")).alias("_cell"),
+            # mass smoothed past an end of the grid stays in its last cell
+            F.greatest(F.lit(0), F.least(F.lit(bins - 1), F.col("_cell") + F.col("_off"))).alias("_cell"),
             (F.col("_n") * F.exp(-0.5 * F.pow(F.col("_off") / F.col("_h"), 2)) / F.col("_h")).alias("_m"),
         )
-        .filter((F.col("_cell") >= 0) & (F.col("_cell") < bins))
         .groupBy("run_id", "_cell")
         .agg(
             F.sum(F.when(F.col(decoy) == 0, F.col("_m")).otherwise(0.0)).alias("_t"),
@@ -62,5 +64,5 @@ def density_qvalues(rows: DataFrame, score: str, decoy: str = "decoy", bins: int
     q = tails.select("run_id", "_cell", fdr.alias("_fdr")).select(
         "run_id", "_cell", F.min("_fdr").over(w_asc).alias(out)
     )
-    joined = rows.join(rng, "run_id", "left").withColumn("_cell", cell)
+    joined = rows.join(per_run(rng), "run_id", "left").withColumn("_cell", cell)
     return joined.join(q, ["run_id", "_cell"], "left").select(*rows.columns, out)

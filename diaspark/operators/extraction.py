@@ -1,9 +1,9 @@
 """Extracted ion chromatograms from a table of spectrum peaks.
 
-For each library transition and scan, the intensities of peaks within ``ppm`` of the
-transition's product m/z (full width ``2 * ppm``) and, when the run has an RT
-calibration, within ``rt_window`` (full width) of its expected retention time are
-summed. The m/z tolerance is a range condition; both sides are put on a logarithmic
+For each library transition and scan, the intensities of peaks in a window of ``ppm``
+around the transition's product m/z and of ``rt_window`` around its expected retention
+time are summed; both are full widths. A run without a calibration has no expected times:
+it is reported as such and not extracted. The m/z tolerance is a range condition; both sides are put on a logarithmic
 m/z grid whose cell is the tolerance itself, a transition is exploded to the two or
 three cells its window touches, and the join is an equi join on (cell) plus the exact
 residual test. No peak is compared with a transition outside its cell.
@@ -32,8 +32,10 @@ def extract_chromatograms(
     """``peaks``: run_id, scan_id, rt, mz, intensity (fragment-level scans).
     ``transitions``: transition_id, precursor_id, product_mz, library_rt.
     ``calibration``: run_id, slope, intercept (expected rt = intercept + slope * library_rt).
-    Returns run_id, transition_id, scan_id, rt, intensity, peaks."""
-    half = ppm * 1e-6
+    Returns run_id, transition_id, scan_id, rt, intensity, peaks and status: ``extracted``, or
+    ``no calibration`` in a single row, otherwise null, of a run that ``calibration`` lacks.
+    Without ``calibration`` retention times are not limited."""
+    half = ppm * 1e-6 / 2
     tr = transitions.select(
         "transition_id",
         "precursor_id",
@@ -47,10 +49,13 @@ def extract_chromatograms(
     j = pk.join(tr, "_cell").filter(F.abs(F.col("mz") - F.col("product_mz")) <= F.col("product_mz") * F.lit(half))
     if calibration is not None:
         cal = calibration.select("run_id", F.col("slope").alias("_a"), F.col("intercept").alias("_b"))
-        j = j.join(per_run(cal), "run_id", "left")
+        j = j.join(per_run(cal), "run_id")
         expected = F.col("_b") + F.col("_a") * F.col("library_rt")
-        inside = F.abs(F.col("rt") - expected) <= F.lit(rt_window / 2)
-        j = j.filter(F.coalesce(inside, F.lit(True)))
-    return j.groupBy("run_id", "transition_id", "scan_id").agg(
+        j = j.filter(F.abs(F.col("rt") - expected) <= F.lit(rt_window / 2))
+    found = j.groupBy("run_id", "transition_id", "scan_id").agg(
         F.first("rt").alias("rt"), F.sum("intensity").alias("intensity"), F.count(F.lit(1)).alias("peaks")
-    )
+    ).withColumn("status", F.lit("extracted"))
+    if calibration is None:
+        return found
+    missing = peaks.select("run_id").distinct().join(per_run(cal), "run_id", "left_anti").withColumn("status", F.lit("no calibration"))
+    return found.unionByName(missing, allowMissingColumns=True)

@@ -27,7 +27,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from diaspark.functions.caching import persist_private
 
 DEFAULT_BUCKETS = 64
 
@@ -76,7 +75,7 @@ def tail_counts(
     points, gcols = _group_cols(points, group_cols)
     # Read twice (bucket totals, then the scan inside buckets): persisted once. Points
     # are distinct scores, already far fewer than rows.
-    pts = persist_private(_bucketed(points, gcols, score, buckets))
+    pts = _bucketed(points, gcols, score, buckets)
 
     bt = pts.groupBy(*gcols, "_bucket").agg(F.sum(t).alias("_bt"), F.sum(d).alias("_bd"))
     wb = Window.partitionBy(*gcols).orderBy("_bucket")
@@ -133,7 +132,7 @@ def point_qvalues(
     tc = tail_counts(points, group_cols, score, t, d, buckets)
     tc, gcols = _group_cols(tc, group_cols)
     is_counted = F.lit(True) if counted is None else (F.col(counted) > 0)
-    tc = persist_private(tc.withColumn("_fdr", F.when(is_counted, fdr_expr(F.col("t_ge"), F.col("d_ge")))))
+    tc = tc.withColumn("_fdr", F.when(is_counted, fdr_expr(F.col("t_ge"), F.col("d_ge"))))
 
     wb = Window.partitionBy(*gcols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     below = (
@@ -182,7 +181,8 @@ def qvalue_points(
 
 
 def attach_qvalues(rows: DataFrame, points: DataFrame, group_cols: Sequence[str], score: str, out: str) -> DataFrame:
-    """Left-join point q-values onto rows by (group, score); null scores get null."""
+    """Left-join point q-values onto rows by (group, score); null scores get null. Rows without a
+    score match nothing, and a salt in their key spreads a group's over many tasks."""
     q = points.select(
         *[F.col(g).alias(f"_qg{i}") for i, g in enumerate(group_cols)],
         F.col(score).alias("_qscore"),
@@ -190,7 +190,9 @@ def attach_qvalues(rows: DataFrame, points: DataFrame, group_cols: Sequence[str]
     )
     cond = [F.col(g) == F.col(f"_qg{i}") for i, g in enumerate(group_cols)]
     cond.append(F.col(score) == F.col("_qscore"))
-    return rows.join(q, cond, "left").select(*rows.columns, out)
+    salt = F.when(F.col(score).isNull(), F.pmod(F.xxhash64(*rows.columns), F.lit(256)) + 1).otherwise(F.lit(0))
+    cond.append(salt == F.col("_qsalt"))
+    return rows.join(q.withColumn("_qsalt", F.lit(0).cast("bigint")), cond, "left").select(*rows.columns, out)
 
 
 def qvalue_thresholds(points: DataFrame, group_cols: Sequence[str], score: str, qvalue: str, limit: float) -> DataFrame:

@@ -9,6 +9,8 @@ only run names ever reach the driver.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,15 +61,22 @@ def consensus_rt(quant: DataFrame) -> DataFrame:
     )
 
 
+FIXED_COLUMNS = ("protein", "peptide", "precursor", "charge", "rt")
+
+
 def matrix_column_names(names: DataFrame) -> list[tuple[int, str]]:
-    """(run_id, column name) per run, sorted by name; a name shared by several runs gets
-    the run id appended so that no two columns collide. One row per run reaches the
-    driver."""
+    """(run_id, column name) per run, sorted by name. Column names ignore case, so a name that
+    equals another run's or a fixed column's gets the run id appended, again if need be, until
+    all differ. One row per run reaches the driver."""
     rows = names.select("run_id", "run_name", "name_collision").distinct().collect()
-    cols = []
-    for r in rows:
-        name = r["run_name"] if not r["name_collision"] else f"{r['run_name']}_{r['run_id']}"
-        cols.append((r["run_id"], name))
+    names = {r["run_id"]: f"{r['run_name']}_{r['run_id']}" if r["name_collision"] else r["run_name"] for r in rows}
+    while True:
+        uses = Counter([*FIXED_COLUMNS, *(n.lower() for n in names.values())])
+        clashes = [i for i, n in names.items() if uses[n.lower()] > 1]
+        if not clashes:
+            break
+        names |= {i: f"{names[i]}_{i}" for i in clashes}
+    cols = list(names.items())
     return sorted(cols, key=lambda x: (x[1], x[0]))
 
 

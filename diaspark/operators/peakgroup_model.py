@@ -15,7 +15,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from diaspark.functions.caching import persist_private
 from diaspark.functions.columns import linear_score
 from diaspark.operators.fdr import target_decoy_qvalues
 from diaspark.operators.peakgroups import rank_in_group
@@ -102,11 +101,11 @@ def learn_weights(
 ) -> list[tuple[str, float]]:
     """Weights per sub-score, averaged over ``xeval_num_iter`` precursor splits.
 
-    Sub-scores missing in some training rows are left out (weight 0): a weight on them
-    would leave those peak groups unscored when the model is applied."""
-    with_nulls = rows.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in features]).first()
-    usable = [c for c in features if with_nulls[c] == 0]
-    data = persist_private(rows.select("run_id", "precursor_id", "feature_id", "decoy", *usable))
+    Peak groups that lack a sub-score do not train; they stay in the tables that the model
+    is applied to. A sub-score that no peak group has gets weight 0."""
+    known = rows.agg(*[F.count(c).alias(c) for c in features]).first()
+    usable = [c for c in features if known[c]]
+    data = rows.select("run_id", "precursor_id", "feature_id", "decoy", *usable).dropna(subset=usable)
     first, sign = best_single_subscore(data, usable)
     total = np.zeros(len(usable))
     fits = 0

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from diaspark.functions.columns import DEFAULT_FRAGMENT_WEIGHTS, linear_score, rt_length
-from diaspark.operators.fdr import qvalue_points, target_decoy_qvalues
+from diaspark.operators.fdr import qvalue_points
 from diaspark.sources.schemas import CLASSIFIER_FEATURES
 
 MODEL_SCHEMA = T.StructType(
@@ -65,12 +65,17 @@ class LinearModel:
 
 
 def save_model(model: LinearModel, spark: SparkSession, path: str) -> None:
-    """Store the model table; a single small file, replaced as a whole."""
-    model.to_frame(spark).coalesce(1).write.mode("overwrite").parquet(path)
+    """Store the model table with the position of each term, as the order of summation decides
+    the last bits of a score; a single small file, replaced as a whole."""
+    rows = [(i, *row) for i, row in enumerate(model.to_rows())]
+    stored = T.StructType([T.StructField("position", T.IntegerType(), False), *MODEL_SCHEMA])
+    spark.createDataFrame(rows, stored).coalesce(1).write.mode("overwrite").parquet(path)
 
 
 def load_model(spark: SparkSession, path: str) -> LinearModel:
-    return LinearModel.from_frame(spark.read.schema(MODEL_SCHEMA).parquet(path))
+    rows = spark.read.parquet(path)
+    order = [r["feature_name"] for r in rows.orderBy("position").collect() if r["feature_name"] != "intercept"]
+    return LinearModel.from_frame(rows, order)
 
 
 def with_features(rows: DataFrame) -> DataFrame:
@@ -90,20 +95,3 @@ def fragment_scores(fragments: DataFrame, model: LinearModel | None = None, scor
 def fragment_qvalue_points(scored: DataFrame, score_col: str = "fragment_score", qvalue_col: str = "fragment_qvalue") -> DataFrame:
     """Per-run q-value of every distinct fragment score, counted over all rows."""
     return qvalue_points(scored, ["run_id"], score_col, "decoy", out=qvalue_col)
-
-
-def score_fragments(
-    fragments: DataFrame,
-    model: LinearModel | None = None,
-    score_col: str = "fragment_score",
-    qvalue_col: str = "fragment_qvalue",
-) -> DataFrame:
-    """Score every row and attach per-run target-decoy q-values over all scored rows.
-
-    q-values are computed before any filter: decoys and protein copies are counted.
-    """
-    model = model or LinearModel.default_fragment()
-    scored = with_features(fragments).withColumn(score_col, model.score())
-    if "rt_length" not in fragments.columns:
-        scored = scored.drop("rt_length")
-    return target_decoy_qvalues(scored, ["run_id"], score_col, "decoy", out=qvalue_col)

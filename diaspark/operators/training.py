@@ -22,7 +22,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from diaspark.functions.caching import persist_private
 from diaspark.functions.columns import target_label
 from diaspark.operators.fdr import target_decoy_qvalues
 from diaspark.operators.scoring import LinearModel, with_features
@@ -127,7 +126,6 @@ def cv_probability(
     data = assign_folds(complete(rows, features), seed).select(
         "run_id", "feature_id", "transition_id", "fold", "decoy", "target", *features
     )
-    data = persist_private(data)
     # Standardisation statistics of every (run, fold); applied to the fold's own rows
     # when it trains and to the other fold's rows when it scores them.
     st_aggs = []
@@ -136,7 +134,6 @@ def cv_probability(
     stats = data.groupBy("run_id", "fold").agg(*st_aggs)
     for c in features:
         stats = stats.withColumn(f"s_{c}", F.when(F.coalesce(F.col(f"s_{c}"), F.lit(0.0)) == 0, 1.0).otherwise(F.col(f"s_{c}")))
-    stats = persist_private(stats)
     groups = [(r["run_id"], r["fold"]) for r in stats.select("run_id", "fold").collect()]
     beta = {g: np.zeros(k + 1) for g in groups}
 
@@ -218,10 +215,11 @@ def confident_joint(labelled: DataFrame) -> DataFrame:
 
 
 def noise_pruned_model(rows: DataFrame, probs_labelled: DataFrame) -> tuple[LinearModel, DataFrame]:
-    """Refit after dropping rows whose given label differs from the inferred one.
+    """Refit after dropping the rows given as targets that are confidently inferred as decoys. A
+    decoy's label is true by construction, so no decoy is dropped.
 
     Returns the model and the number of removed rows per run."""
-    flagged = probs_labelled.filter(F.col("inferred").isNotNull() & (F.col("inferred") != F.col("given"))).select(
+    flagged = probs_labelled.filter((F.col("given") == 1) & (F.col("inferred") == 0)).select(
         "run_id", "feature_id", "transition_id", "given"
     )
     kept = rows.join(flagged, ["run_id", "feature_id", "transition_id"], "left_anti")

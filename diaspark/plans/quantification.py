@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from diaspark.functions.caching import persist_private
 from diaspark.functions.columns import DEFAULT_FDR
 from diaspark.operators import fragments as fr
 from diaspark.operators import matrix as mx
@@ -51,7 +50,7 @@ def scored_fragments(tables: Tables, model: LinearModel | None = None) -> DataFr
     The scored rows feed both the q-value points and the rows they are joined back to;
     they are persisted so the fragment-table joins run once (lost blocks are recomputed
     from lineage)."""
-    return _score_points(persist_private(fragment_scores(fr.fragment_table(tables), model)))
+    return _score_points(fragment_scores(fr.fragment_table(tables), model))
 
 
 def _score_points(scored: DataFrame) -> DataFrame:
@@ -120,8 +119,8 @@ def precursor_quantities(
 def scores_and_points(tables: Tables, model: LinearModel | None = None) -> tuple[DataFrame, DataFrame]:
     """Scored fragment rows (without q-values) and the per-run q-value of every distinct
     score. Both are read several times by the roll-up, so both are persisted."""
-    scored = persist_private(fragment_scores(fr.fragment_table(tables), model))
-    return scored, persist_private(fragment_qvalue_points(scored))
+    scored = fragment_scores(fr.fragment_table(tables), model)
+    return scored, fragment_qvalue_points(scored)
 
 
 def quantify_precursors(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -157,7 +156,7 @@ def matrix_long(
     max_peakgroup_qvalue: float = DEFAULT_FDR,
     max_fragment_qvalue: float = DEFAULT_FDR,
 ) -> DataFrame:
-    quant = persist_private(precursor_quantities(tables, method, model, max_peakgroup_qvalue, max_fragment_qvalue))
+    quant = precursor_quantities(tables, method, model, max_peakgroup_qvalue, max_fragment_qvalue)
     return mx.quant_matrix(quant, fr.run_names(tables))
 
 
@@ -176,7 +175,7 @@ def write_quant_matrix(spark: SparkSession, sf_dir: str, out_path: str, method:
 
 def consensus_rt(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Consensus RT per quantified precursor and each run's deviation from it."""
-    return mx.consensus_rt(persist_private(precursor_quantities(Tables(spark, sf_dir))))
+    return mx.consensus_rt(precursor_quantities(Tables(spark, sf_dir)))
 
 
 def matrix_completeness(spark: SparkSession, sf_dir: str) -> DataFrame:

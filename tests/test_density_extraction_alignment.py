@@ -26,14 +26,14 @@ def test_binned_extraction_equals_naive(spark):
     for s in range(20):
         for t in range(50):
             mz = 300 + 7.3 * t
-            for off in (-40, -25, 0, 10, 29, 31, 60):
+            for off in (-40, -14, 0, 10, 14, 16, 60):
                 peaks.append((1, s, float(s), mz * (1 + off * 1e-6), float(rng.random())))
     p = spark.createDataFrame(peaks, "run_id long, scan_id long, rt double, mz double, intensity double")
     t = spark.createDataFrame(trans, "transition_id long, precursor_id long, product_mz double, library_rt double")
     got = {(r["transition_id"], r["scan_id"]): round(r["intensity"], 9) for r in extract_chromatograms(p, t, ppm=30.0).collect()}
     naive = (
         p.crossJoin(t)
-        .filter(F.abs(F.col("mz") - F.col("product_mz")) <= F.col("product_mz") * 30e-6)
+        .filter(F.abs(F.col("mz") - F.col("product_mz")) <= F.col("product_mz") * 15e-6)
         .groupBy("transition_id", "scan_id")
         .agg(F.sum("intensity").alias("i"))
     )
@@ -41,6 +41,20 @@ def test_binned_extraction_equals_naive(spark):
     assert got == expect
 
 
+def test_uncalibrated_run_is_reported_not_extracted(spark):
+    peaks = spark.createDataFrame([(r, 1, 50.0, 400.0, 1.0) for r in (1, 2)] + [(1, 2, 9000.0, 400.0, 1.0)], "run_id long, scan_id long, rt double, mz double, intensity double")
+    library = spark.createDataFrame([(7, 1, 400.0, 50.0)], "transition_id long, precursor_id long, product_mz double, library_rt double")
+    calibration = spark.createDataFrame([(1, 1.0, 0.0)], "run_id long, slope double, intercept double")
+    got = {(r.run_id, r.scan_id, r.status) for r in extract_chromatograms(peaks, library, calibration).collect()}
+    assert got == {(1, 1, "extracted"), (2, None, "no calibration")}
+
+
+def test_density_keeps_the_mass_of_a_small_run(spark):
+    scores = [(1, float(s), int(s % 3 == 0)) for s in range(20)]
+    out = {r.score: r.qvalue for r in density_qvalues(spark.createDataFrame(scores, "run_id long, score double, decoy int"), "score").collect()}
+    assert abs(out[0.0] - 7 / 13) < 0.02  # from the lowest score on, all mass counts
+
+
 def test_alignment_recovers_planted_shift(spark):
     # Run 2 elutes everything at 1.1 x reference + 20 s; each precursor also has a wrong
     # candidate 200 s away with a slightly worse q-value.
