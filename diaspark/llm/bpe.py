@@ -34,7 +34,7 @@ FOREIGN = re.compile("[^\0-\u017f\u2010-\u2027\u20ac]|\u0130")
 #: Words of up to this many letters scan an array for the least rank; longer ones use a heap.
 SCAN_PARTS = 64
 #: Encoded words that a worker remembers.
-CACHE_WORDS = 500_000
+CACHE_WORDS = 300_000
 
 NEVER = 1 << 60
 NONE = 0xFFFFF  # no token: pads the rows of short words
