@@ -16,6 +16,7 @@ all pairs of similar documents; it keeps just enough links to connect each compo
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -69,7 +70,9 @@ def _signatures(grams: np.ndarray, threshold: Fraction) -> np.ndarray:
         differ = int(most * Fraction(2 * upper))
         if differ == 0:
             continue  # only equal sets are linked
-        spare = 2 if differ >= 6 else 0  # parts beyond need, so that empty ones can be left out
+        # parts beyond need, so that empty ones, which unlike sets share, can be left out
+        fewest = float(threshold) * CLASS_RATIO**size_class
+        spare = 2 + math.ceil(3 * differ * math.exp(-fewest / (differ + 1))) if differ >= 6 else 0
         m = differ + 1 + spare
         part = (grams % np.uint64(m)).astype(np.int64)
         total, count = np.zeros(m, np.uint64), np.bincount(part, minlength=m)
@@ -79,23 +82,24 @@ def _signatures(grams: np.ndarray, threshold: Fraction) -> np.ndarray:
     return np.concatenate(found) if found else grams[:0]
 
 
-def _sets_table(docs: DataFrame, n: int, threshold: Fraction | None) -> DataFrame:
-    """``id``, ``size``, ``node`` (hash of the whole set) and either the signatures of the set
-    or, without a threshold, the set itself."""
+def set_node(grams: np.ndarray) -> int:
+    """A 64-bit hash of a whole set of n-grams."""
+    return int(mix(np.array([mix(grams).sum() + np.uint64(len(grams))], np.uint64)).view(np.int64)[0])
+
+
+def _signed_sets(docs: DataFrame, n: int, threshold: Fraction) -> DataFrame:
+    """``id``, ``size``, ``node`` (hash of the whole set) and the signatures of each set."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, 1):
             grams, offsets = gram_sets(batch.column(1), n)
             sets = [grams[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
-            node = [int(mix(np.array([mix(s).sum() + np.uint64(len(s))], np.uint64)).view(np.int64)[0]) for s in sets]
-            lists = [_signatures(s, threshold) if len(s) else s for s in sets] if threshold else sets
-            values = pa.array(np.concatenate(lists).view(np.int64))
+            lists = [_signatures(s, threshold) if len(s) else s for s in sets]
             ends = pa.array(np.concatenate([[0], np.cumsum([len(x) for x in lists])]), pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(node, pa.int64()), pa.ListArray.from_arrays(ends, values)], names=["id", "size", "node", "hashes"]
-            )
+            columns = [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(set_node, sets), pa.int64())]
+            yield pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(ends, pa.array(np.concatenate(lists).view(np.int64)))], names=["id", "size", "node", "signatures"])
 
-    return docs.mapInArrow(build, "id bigint, size bigint, node bigint, hashes array<bigint>")
+    return docs.mapInArrow(build, "id bigint, size bigint, node bigint, signatures array<bigint>")
 
 
 def linked(sets: list[np.ndarray], threshold: Fraction) -> np.ndarray:
@@ -163,11 +167,11 @@ def similar_components(
     if not 0 < t <= 1:
         raise ValueError("threshold must be over 0 and at most 1")
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
-    sets = _sets_table(texts, n, t).checkpoint()
+    sets = _signed_sets(texts, n, t).checkpoint()
     nodes = sets.where("size > 0").groupBy("node").agg(F.min("id").alias("first_id"), F.max("size").alias("size"))
 
     # families: a signature that different nodes share links each of them with the least one
-    dealt = sets.where("size > 0").select("node", F.explode("hashes").alias("signature"))
+    dealt = sets.where("size > 0").select("node", F.explode("signatures").alias("signature"))
     shared = dealt.groupBy("signature").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most").drop("most")
     hung = dealt.join(shared, "signature").select(F.col("node").alias("a"), F.col("least").alias("b")).where("a != b").distinct()
     family = components(hung)
@@ -191,20 +195,20 @@ def similar_components(
     )
     tasks = placed.select("first_id", "node", F.explode(meet).alias("meet"), "component").select("first_id", "node", "component", "meet.*")
 
-    # only documents of families are read again for their sets
-    members = placed.select(F.col("first_id").alias("id")).distinct()
-    grams = _sets_table(texts.join(members, "id", "left_semi"), n, None).dropDuplicates(["id"]).select(F.col("id").alias("first_id"), "hashes")
-
+    # only texts of families move; their sets are made again where they are compared
     def compare(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        label = linked([np.asarray(x).view(np.uint64) for x in frame["hashes"]], t)
-        node = frame["node"].to_numpy()
-        return pd.DataFrame({"a": node, "b": node[label]})
-
-    links = tasks.join(grams, "first_id").groupBy("component", "s", "p", "q").applyInPandas(compare, "a bigint, b bigint").where("a != b")
+        batch = pa.RecordBatch.from_arrays([pa.array(frame["text"], pa.large_string())], names=["text"])
+        sets = [g[a:b] for g, ends in (gram_sets(part.column(0), n) for part in blocks(iter([batch]), 0)) for a, b in zip(ends[:-1], ends[1:])]
+        own = [i for i, (s, node) in enumerate(zip(sets, frame["node"])) if set_node(s) == node]  # an id may come twice, with two texts
+        node = frame["node"].to_numpy()[own]
+        return pd.DataFrame({"a": node, "b": node[linked([sets[i] for i in own], t)]})
+
+    moved = texts.join(tasks.withColumnRenamed("first_id", "id"), "id").select("component", "s", "p", "q", "node", "text")
+    links = moved.groupBy("component", "s", "p", "q").applyInPandas(compare, "a bigint, b bigint").where("a != b")
     joined = components(links)
     final = joined.join(nodes, "node").groupBy("component").agg(F.min("first_id").alias("least_id"))
-    moved = joined.join(final, "component").select("node", "least_id")
-    named = nodes.join(moved, "node", "left").select("node", F.coalesce("least_id", "first_id").alias("least_id"))
-    return sets.drop("hashes").join(named, "node", "left").select(
+    renamed = joined.join(final, "component").select("node", "least_id")
+    named = nodes.join(renamed, "node", "left").select("node", F.coalesce("least_id", "first_id").alias("least_id"))
+    return sets.drop("signatures").join(named, "node", "left").select(
         F.col("id").alias(id_col), F.col("size").alias("n_grams"), F.when(F.col("size") > 0, F.col("least_id")).otherwise(F.col("id")).alias("component")
     )
