@@ -118,7 +118,7 @@ def precursor_quantities(
 
 def scores_and_points(tables: Tables, model: LinearModel | None = None) -> tuple[DataFrame, DataFrame]:
     """Scored fragment rows (without q-values) and the per-run q-value of every distinct
-    score. Both are read several times by the roll-up, so both are persisted."""
+    score. Both are read several times by the roll-up, which Spark's exchange reuse serves."""
     scored = fragment_scores(fr.fragment_table(tables), model)
     return scored, fragment_qvalue_points(scored)
 
