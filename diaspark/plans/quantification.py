@@ -47,9 +47,7 @@ def training_set(spark: SparkSession, sf_dir: str) -> DataFrame:
 def scored_fragments(tables: Tables, model: LinearModel | None = None) -> DataFrame:
     """All fragment-table columns plus ``fragment_score`` and per-run ``fragment_qvalue``.
 
-    The scored rows feed both the q-value points and the rows they are joined back to;
-    they are persisted so the fragment-table joins run once (lost blocks are recomputed
-    from lineage)."""
+    The scored rows feed both the q-value points and the rows they are joined back to."""
     return _score_points(fragment_scores(fr.fragment_table(tables), model))
 
 
