@@ -125,7 +125,8 @@ def labelled_statistics(docs: DataFrame, labels: DataFrame, rows: int = 6000, id
     ``bad``: whether their label ``quality`` is 0. Documents without a label are left out."""
     sample = labels.where("quality is not null").select(F.col(id_col), (F.col("quality") == 0).alias("bad")).orderBy(F.xxhash64(id_col), id_col).limit(rows)
     own = docs.select(id_col, "text").join(F.broadcast(sample), id_col)
-    return text_statistics(own).orderBy(F.xxhash64(id_col), id_col).select(*FEATURES, "bad").collect()
+    # sorted here: a distributed sort would compute the statistics a second time to find its ranges
+    return sorted(text_statistics(own).select(F.xxhash64(id_col).alias("place"), *FEATURES, "bad").collect())
 
 
 def judged(docs: DataFrame, rules: list[Rule], least_words: int = 50) -> DataFrame:
