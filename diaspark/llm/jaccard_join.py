@@ -87,19 +87,57 @@ def set_node(grams: np.ndarray) -> int:
     return int(mix(np.array([mix(grams).sum() + np.uint64(len(grams))], np.uint64)).view(np.int64)[0])
 
 
-def _signed_sets(docs: DataFrame, n: int, threshold: Fraction) -> DataFrame:
-    """``id``, ``size``, ``node`` (hash of the whole set) and the signatures of each set."""
+def _hashed_sets(texts: DataFrame, n: int) -> DataFrame:
+    """``id``, ``size`` and ``node`` (hash of the whole set) of each text's set."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, 1):
             grams, offsets = gram_sets(batch.column(1), n)
-            sets = [grams[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
-            lists = [_signatures(s, threshold) if len(s) else s for s in sets]
-            ends = pa.array(np.concatenate([[0], np.cumsum([len(x) for x in lists])]), pa.int32())
-            columns = [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(set_node, sets), pa.int64())]
-            yield pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(ends, pa.array(np.concatenate(lists).view(np.int64)))], names=["id", "size", "node", "signatures"])
+            nodes = [set_node(grams[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(offsets)), pa.array(nodes, pa.int64())], names=["id", "size", "node"])
 
-    return docs.mapInArrow(build, "id bigint, size bigint, node bigint, signatures array<bigint>")
+    return texts.mapInArrow(build, "id bigint, size bigint, node bigint")
+
+
+def _candidates(texts: DataFrame, n: int, threshold: Fraction) -> DataFrame:
+    """Links ``(a, b)`` that connect all nodes with an equal signature.
+
+    Each block of texts first links its own nodes and sends on one of them for a signature, so a
+    signature that a third of all texts share has no more rows than there are blocks. Signatures
+    are shuffled once and read in order, which needs no memory for those that are frequent."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, 1):
+            grams, offsets = gram_sets(batch.column(1), n)
+            own = {set_node(s): _signatures(s, threshold) for a, b in zip(offsets[:-1], offsets[1:]) if len(s := grams[a:b])}
+            if not own:
+                continue
+            signature = np.concatenate(list(own.values()))
+            node = np.repeat(np.array(list(own), np.int64), [len(s) for s in own.values()])
+            order = np.argsort(signature, kind="stable")
+            signature, node = signature[order], node[order]
+            first = np.append(True, signature[1:] != signature[:-1])[: len(signature)]
+            head = node[np.flatnonzero(first)[np.cumsum(first) - 1]]
+            links = np.unique(np.stack([node, head], 1)[node != head], axis=0)
+            # a link inside the block goes on as a signature that only its two nodes have
+            name = mix(mix(links[:, 0].view(np.uint64)) + links[:, 1].view(np.uint64))
+            signature = np.concatenate([signature[first], name, name]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(signature), pa.array(np.concatenate([node[first], links[:, 0], links[:, 1]]))], names=["signature", "node"])
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = head = None  # the signature that the batch before ended with, and its first node
+        for batch in batches:
+            if not len(batch):
+                continue
+            signature, node = (c.to_numpy() for c in batch.columns)
+            first = np.append(signature[0] != last, signature[1:] != signature[:-1])
+            heads = np.append(node[0] if head is None else head, node[first])[np.cumsum(first)]
+            last, head = signature[-1], heads[-1]
+            links = np.unique(np.stack([node, heads], 1)[node != heads], axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
+
+    dealt = texts.mapInArrow(deal, "signature bigint, node bigint")
+    return dealt.repartition("signature").sortWithinPartitions("signature").mapInArrow(meet, "a bigint, b bigint")
 
 
 def linked(sets: list[np.ndarray], threshold: Fraction) -> np.ndarray:
@@ -167,14 +205,9 @@ def similar_components(
     if not 0 < t <= 1:
         raise ValueError("threshold must be over 0 and at most 1")
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
-    sets = _signed_sets(texts, n, t).checkpoint()
+    sets = _hashed_sets(texts, n).checkpoint()
     nodes = sets.where("size > 0").groupBy("node").agg(F.min("id").alias("first_id"), F.max("size").alias("size"))
-
-    # families: a signature that different nodes share links each of them with the least one
-    dealt = sets.where("size > 0").select("node", F.explode("signatures").alias("signature"))
-    shared = dealt.groupBy("signature").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most").drop("most")
-    hung = dealt.join(shared, "signature").select(F.col("node").alias("a"), F.col("least").alias("b")).where("a != b").distinct()
-    family = components(hung)
+    family = components(_candidates(texts, n, t))
     alike = family.join(nodes, "node").select("node", "first_id", "size", "component")
 
     # blocks of a family by size, each of a bounded number of n-grams; where a block's sizes
@@ -209,6 +242,6 @@ def similar_components(
     final = joined.join(nodes, "node").groupBy("component").agg(F.min("first_id").alias("least_id"))
     renamed = joined.join(final, "component").select("node", "least_id")
     named = nodes.join(renamed, "node", "left").select("node", F.coalesce("least_id", "first_id").alias("least_id"))
-    return sets.drop("signatures").join(named, "node", "left").select(
+    return sets.join(named, "node", "left").select(
         F.col("id").alias(id_col), F.col("size").alias("n_grams"), F.when(F.col("size") > 0, F.col("least_id")).otherwise(F.col("id")).alias("component")
     )
