@@ -21,6 +21,8 @@ from diaspark.llm.words import LETTERS_DIGITS, blocks, hashed_words
 
 #: Free positions between documents of a segment, so that no phrase spans two of them.
 GAP = 256
+#: Text in one segment.
+SEGMENT_BYTES = 1 << 22
 
 INDEX_SCHEMA = "doc_ids array<bigint>, starts array<bigint>, sizes array<int>, tokens array<bigint>, list_ends array<int>, positions array<bigint>"
 MATCH_SCHEMA = "segment bigint, ordinal int, doc_id bigint, n_words bigint, n_hit bigint, items array<string>, passages array<struct<start:bigint,end:bigint>>"
@@ -38,7 +40,7 @@ def positional_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     documents of their own; other columns are ignored; an empty table gives an empty index."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, 1):
+        for batch in blocks(batches, 1, SEGMENT_BYTES):
             words, offsets = hashed_words(batch.column(1), LETTERS_DIGITS)
             words = words.view(np.int64)
             sizes = np.diff(offsets)

@@ -176,7 +176,7 @@ def linked(sets: list[np.ndarray], threshold: Fraction) -> np.ndarray:
             both = np.rint(asked @ members.T).astype(np.int64)
             link = both * threshold.denominator >= (size[q][:, None] + size[a:b][None] - both) * threshold.numerator
             x, y = np.nonzero(link)
-            pairs = np.unique(np.stack([root[q[x]], root[a + y]], 1), axis=0)
+            pairs = np.stack(np.divmod(np.unique(root[q[x]] * len(size) + root[a + y]), len(size)), 1)
             while len(pairs := pairs[pairs[:, 0] != pairs[:, 1]]):  # merge labels, the least one wins
                 low, high = pairs.min(1), pairs.max(1)
                 to = np.arange(len(size))

@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 
 #: Bytes that belong to words. A byte over 0x7F is part of a letter outside ASCII.
@@ -66,8 +66,8 @@ def hashed_words(texts: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, n
     return mix((total[end] - total[start]) * down[start]), np.searchsorted(start, bounds)
 
 
-def blocks(batches: Iterator[pa.RecordBatch], text_column: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most BLOCK_BYTES of text, or of one row, which bounds
+def blocks(batches: Iterator[pa.RecordBatch], text_column: int, most_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``most_bytes`` of text, or of one row, which bounds
     the memory of what works on a whole batch."""
     for batch in batches:
         size = batch.column(text_column).cast(pa.large_string())
@@ -76,6 +76,6 @@ def blocks(batches: Iterator[pa.RecordBatch], text_column: int) -> Iterator[pa.R
         ends = np.frombuffer(size.buffers()[1], np.int64)[size.offset : size.offset + len(size) + 1]
         at = 0
         while at < len(batch):
-            to = max(at + 1, int(np.searchsorted(ends, ends[at] + BLOCK_BYTES, side="right")) - 1)
+            to = max(at + 1, int(np.searchsorted(ends, ends[at] + most_bytes, side="right")) - 1)
             yield batch.slice(at, to - at)
             at = to
