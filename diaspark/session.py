@@ -41,12 +41,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A stable folder for one job over given inputs, below the checkpoint folder, so
-    that a rerun or restart finds its earlier state. State is kept per library version:
-    a new version never resumes from results an older one stored."""
+    """A folder for one job over given input folders, below the checkpoint folder, so that
+    a rerun or restart finds its earlier state. State belongs to the library version and to
+    the input files' names, sizes and times: when any of them changes, the job starts anew."""
+    from pyspark.sql import functions as F
+
     from diaspark import __version__
 
-    token = hashlib.sha1("\x00".join(os.path.abspath(i) for i in inputs).encode()).hexdigest()[:16]
+    key = []
+    for folder in inputs:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+        mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+        key += [os.path.abspath(folder), *map(str, files.agg(F.count("*"), F.sum(mark)).first())]
+    token = hashlib.sha1("\x00".join(key).encode()).hexdigest()[:16]
     return os.path.join(checkpoint_root(spark), "diaspark", f"v{__version__}", job, token)
 
 
