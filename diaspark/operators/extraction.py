@@ -3,7 +3,8 @@
 For each library transition and scan, the intensities of peaks in a window of ``ppm``
 around the transition's product m/z and of ``rt_window`` around its expected retention
 time are summed; both are full widths. A run without a calibration has no expected times:
-it is reported as such and not extracted. The m/z tolerance is a range condition; both sides are put on a logarithmic
+it is reported as such and not extracted. Where the peaks carry their scan's isolation window,
+only transitions of precursors inside it are extracted, as no other can have made the peak. The m/z tolerance is a range condition; both sides are put on a logarithmic
 m/z grid whose cell is the tolerance itself, a transition is exploded to the two or
 three cells its window touches, and the join is an equi join on (cell) plus the exact
 residual test. No peak is compared with a transition outside its cell.
@@ -29,24 +30,30 @@ def extract_chromatograms(
     ppm: float = 30.0,
     rt_window: float = 600.0,
 ) -> DataFrame:
-    """``peaks``: run_id, scan_id, rt, mz, intensity (fragment-level scans).
-    ``transitions``: transition_id, precursor_id, product_mz, library_rt.
+    """``peaks``: run_id, scan_id, rt, mz, intensity (fragment-level scans), and
+    optionally window_start and window_end; a scan whose window is null then has no transitions.
+    ``transitions``: transition_id, precursor_id, product_mz, library_rt, and precursor_mz if
+    the peaks have windows.
     ``calibration``: run_id, slope, intercept (expected rt = intercept + slope * library_rt).
     Returns run_id, transition_id, scan_id, rt, intensity, peaks and status: ``extracted``, or
     ``no calibration`` in a single row, otherwise null, of a run that ``calibration`` lacks.
     Without ``calibration`` retention times are not limited."""
     half = ppm * 1e-6 / 2
+    windowed = "window_start" in peaks.columns
     tr = transitions.select(
         "transition_id",
         "precursor_id",
         "product_mz",
         "library_rt",
+        *(["precursor_mz"] if windowed else []),
         F.explode(
             F.sequence(mz_cell(F.col("product_mz") * (1 - half), ppm), mz_cell(F.col("product_mz") * (1 + half), ppm))
         ).alias("_cell"),
     )
     pk = peaks.withColumn("_cell", mz_cell(F.col("mz"), ppm))
     j = pk.join(tr, "_cell").filter(F.abs(F.col("mz") - F.col("product_mz")) <= F.col("product_mz") * F.lit(half))
+    if windowed:
+        j = j.filter((F.col("window_start") <= F.col("precursor_mz")) & (F.col("precursor_mz") < F.col("window_end")))
     if calibration is not None:
         cal = calibration.select("run_id", F.col("slope").alias("_a"), F.col("intercept").alias("_b"))
         j = j.join(per_run(cal), "run_id")

@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from diaspark.functions.broadcast import per_run
 from diaspark.functions.columns import default_fragment_score
-from diaspark.operators import audit, metrics, peakgroups as pg, rt, windows
+from diaspark.operators import audit, extraction, metrics, peakgroups as pg, rt, windows
 from diaspark.operators.fragments import run_names, training_set
-from diaspark.sources.tables import Tables
+from diaspark.sources.schemas import SPECTRUM_PEAK
+from diaspark.sources.tables import Tables, nan_as_null, table_path
 
 
 def reduce_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -177,6 +179,20 @@ def calibrate_rt(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rt.calibrate_rt(Tables(spark, sf_dir))
 
 
+def extract_chromatograms(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fragment-ion chromatograms of every library transition from the measured spectra.
+
+    All fragment scans are read; exact repeated rows count once, as they would double a sum."""
+    tables = Tables(spark, sf_dir)
+    measured = nan_as_null(spark.read.schema(SPECTRUM_PEAK).parquet(table_path(sf_dir, "spectrum_peak")))
+    isolation = windows.run_isolation_windows(tables).drop("valid")
+    peaks = measured.filter(F.col("ms_level") == 2).distinct().join(per_run(isolation), ["run_id", "window_index"], "left")
+    precursors = tables["precursor"].select(F.col("id").alias("precursor_id"), "precursor_mz", "library_rt")
+    transitions = tables["transition"].withColumnRenamed("id", "transition_id").join(precursors, "precursor_id")
+    calibration = rt.calibrate_rt(tables).filter("passed")
+    return extraction.extract_chromatograms(peaks, transitions, calibration)
+
+
 def run_rt_mapping(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per-run RT line onto the pooled reference run."""
     return rt.run_rt_mapping(Tables(spark, sf_dir))

@@ -146,6 +146,18 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Centroided peaks of the runs' spectra. They are read where chromatograms are extracted and
+# are not part of the stored results.
+SPECTRUM_PEAK = _struct(
+    ("run_id", _L),
+    ("scan_id", _L),
+    ("ms_level", _I),
+    ("window_index", _I),
+    ("rt", _D),
+    ("mz", _D),
+    ("intensity", _D),
+)
+
 # Tables whose rows belong to one run; they carry run_id and grow with the runs.
 RUN_TABLES = ["feature", "feature_ms2", "feature_transition", "score_ms2"]
 

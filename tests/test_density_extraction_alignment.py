@@ -1,3 +1,5 @@
+import os
+
 import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -5,6 +7,10 @@ from pyspark.sql import functions as F
 from diaspark.operators.alignment import align_features
 from diaspark.operators.density import density_qvalues
 from diaspark.operators.extraction import extract_chromatograms
+from diaspark.plans.peakgroup_jobs import extract_chromatograms as extract_measured
+from diaspark.plans.sql import load_sql
+
+from .oracle import duck, spark_rows
 
 
 def test_density_qvalue_laws(spark):
@@ -41,6 +47,23 @@ def test_binned_extraction_equals_naive(spark):
     assert got == expect
 
 
+def test_chromatograms_sum_the_measured_fragment_peaks(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    _, lines = duck(folder, load_sql("calibrate_rt"))
+    values = ", ".join(f"({run}, {slope}, {intercept})" for run, _, slope, intercept, _, passed in lines if passed)
+    _, expect = duck(folder, f"""
+        SELECT p.run_id, t.id, p.scan_id, SUM(p.intensity), COUNT(*)
+        FROM (SELECT DISTINCT * FROM read_parquet('{folder}/spectrum_peak.parquet') WHERE ms_level = 2) p
+        JOIN (VALUES {values}) c(run_id, slope, intercept) ON c.run_id = p.run_id
+        JOIN (SELECT DISTINCT id, isolation_windows FROM run_files) r ON r.id = p.run_id
+        JOIN transition t ON abs(p.mz - t.product_mz) <= t.product_mz * 15e-6
+        JOIN precursor q ON q.id = t.precursor_id AND abs(p.rt - c.intercept - c.slope * q.library_rt) <= 300
+        WHERE isolation_windows[p.window_index]."start" <= q.precursor_mz AND q.precursor_mz < isolation_windows[p.window_index]."end"
+        GROUP BY ALL""")
+    found = extract_measured(spark, folder).where("status = 'extracted'")
+    assert expect and spark_rows(found.select("run_id", "transition_id", "scan_id", "intensity", "peaks"))[1] == expect
+
+
 def test_uncalibrated_run_is_reported_not_extracted(spark):
     peaks = spark.createDataFrame([(r, 1, 50.0, 400.0, 1.0) for r in (1, 2)] + [(1, 2, 9000.0, 400.0, 1.0)], "run_id long, scan_id long, rt double, mz double, intensity double")
     library = spark.createDataFrame([(7, 1, 400.0, 50.0)], "transition_id long, precursor_id long, product_mz double, library_rt double")
