@@ -2,9 +2,13 @@
 
 A page is cut into lines, one for each block element. Markup, scripts and styles go, and so do
 blocks that say themselves that they are not the article: menus, headers, footers, sidebars,
-notices, adverts, forms and comments. Text lengths are summed over a sliding window of lines.
-Where the sum surges from nothing a text begins, where it dives to nothing the text ends, and
-the stretch with most text between such a pair of points is the article."""
+notices, adverts, forms and comments. If the page has an article or main element, the lines
+left inside it are the article.
+
+Otherwise the distribution of text decides. Several set-aside lines in a row end one stretch of
+text and begin the next, and text lengths are summed over a sliding window of each stretch's own
+lines. Stretches of mere labels have low sums; the article reaches from the first to the last of
+the others, so an advert or a list of links in its midst cuts nothing off."""
 
 from __future__ import annotations
 
@@ -12,7 +16,6 @@ import html
 import re
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,13 +39,16 @@ ASIDE_NAMES = frozenset(
 )
 MAIN_TAGS = frozenset(("article", "main"))
 
-#: Lines in one window of the distribution.
+#: Lines in one window of the distribution, and set-aside lines in a row that part two stretches.
 WINDOW = 3
+#: A stretch of labels has less than this share of the text in the page's fullest window.
+LABELS = 1 / 8
+SENTENCE = re.compile(r"""[.!?…。！？؟।]["'»”’)\]]*$""")
 
 
-def page_lines(source: str) -> list[tuple[str, bool, bool]]:
-    """A page's lines as (text, lies in an article or main element, is set aside)."""
-    lines: list[tuple[str, bool, bool]] = []
+def page_lines(source: str) -> list[tuple[str, bool, bool, bool]]:
+    """A page's lines as (text, lies in an article or main element, is set aside, is a title)."""
+    lines: list[tuple[str, bool, bool, bool]] = []
     open_tags: list[tuple[str, bool, bool]] = []  # name, main, aside
     text: list[str] = []
     at = 0
@@ -51,7 +57,7 @@ def page_lines(source: str) -> list[tuple[str, bool, bool]]:
         joined = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if joined:
-            lines.append((joined, any(t[1] for t in open_tags), any(t[2] for t in open_tags)))
+            lines.append((joined, any(t[1] for t in open_tags), any(t[2] for t in open_tags), any(t[0] == "h1" for t in open_tags)))
 
     for m in TAG.finditer(source):
         text.append(source[at : m.start()])
@@ -81,16 +87,23 @@ def page_lines(source: str) -> list[tuple[str, bool, bool]]:
 def main_text(source: str) -> str:
     """The article's blocks, joined by newlines; empty if the page has none."""
     lines = page_lines(source)
-    if any(main and not aside for _, main, aside in lines):  # the page says where the article is
-        lines = [line for line in lines if line[1] and not line[2]]
-    size = np.array([0 if aside else len(text) for text, _, aside in lines] + [0] * WINDOW)
-    total = np.convolve(size, np.ones(WINDOW, int))[: len(size)]  # text in this line and those before it
-    filled = np.diff(np.concatenate([[0], total > 0, [0]]))
-    surges, dives = np.flatnonzero(filled == 1), np.flatnonzero(filled == -1)
-    if not len(surges):
-        return ""
-    best = max(zip(surges, dives), key=lambda span: (size[span[0] : span[1]].sum(), -span[0]))
-    return "\n".join(text for text, _, aside in lines[best[0] : best[1]] if not aside)
+    inside = [text for text, main, aside, _ in lines if main and not aside]
+    if inside:  # the page says where the article is
+        return "\n".join(inside)
+    stretches: list[list[tuple[str, bool]]] = []
+    gap = WINDOW
+    for text, _, aside, title in lines:
+        if aside:
+            gap += 1
+            continue
+        if gap >= WINDOW:
+            stretches.append([])
+        gap = 0
+        stretches[-1].append((text, title))
+    fullest = [max(sum(len(text) for text, _ in s[i : i + WINDOW]) for i in range(len(s))) for s in stretches]
+    least = LABELS * max(fullest, default=0)
+    belongs = [i for i, s in enumerate(stretches) if fullest[i] >= least or any(title or SENTENCE.search(text) for text, title in s)]
+    return "\n".join(text for s in stretches[belongs[0] : belongs[-1] + 1] for text, _ in s) if belongs else ""
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", keep: tuple[str, ...] = ()) -> DataFrame:
