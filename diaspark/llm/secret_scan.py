@@ -77,6 +77,18 @@ def assigned_literals(text: str) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+def uncovered(start: int, end: int, spans: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The parts of a stretch that no span covers; ``spans`` are sorted."""
+    for a, b in spans:
+        if a >= end:
+            break
+        if a > start:
+            yield start, a
+        start = max(start, b)
+    if start < end:
+        yield start, end
+
+
 def secrets_in(text: str) -> list[tuple[int, int, str]]:
     """All spans (start, end, kind) of one text, in code points, by start and then kind."""
     spans = [(*m.span(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
@@ -84,7 +96,7 @@ def secrets_in(text: str) -> list[tuple[int, int, str]]:
     spans += [(*m.span(), "hex") for m in HEX.finditer(text)]
     if ":" in text or "=" in text:
         known = sorted((a, b) for a, b, _ in spans)
-        spans += [(a, b, "literal") for a, b in assigned_literals(text) if not any(x < b and a < y for x, y in known)]
+        spans += [(a, b, "literal") for literal in assigned_literals(text) for a, b in uncovered(*literal, known)]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
@@ -92,7 +104,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """Per document ``(id_col, spans)``; a span has ``start``, ``end`` (exclusive, in code
     points) and ``kind``, one of :data:`KINDS`.
 
-    Kinds may overlap each other; ``literal`` spans, which only the lexer finds, never do. A
+    Kinds may overlap each other; ``literal`` spans, which only the lexer finds, never do: of a
+    literal that a pattern matches in part they are the rest, so all spans together cover it. A
     null or empty text has no spans, repeated rows are each returned, other columns ignored."""
 
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
