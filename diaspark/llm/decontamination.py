@@ -61,16 +61,16 @@ class Phrases:
     def __init__(self, items: list[tuple[str, str]], n: int):
         words, offsets = hashed_words(pa.array([t for _, t in items], pa.large_string()), LETTERS_DIGITS)
         self.tokens, words = np.unique(words.view(np.int64), return_inverse=True)
+        self.items, number = np.unique(np.array([str(i) for i, _ in items], object), return_inverse=True)  # an item may come twice
         rows, owners = [], []
         for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):
             if b - a >= n:
                 rows.append(np.lib.stride_tricks.sliding_window_view(words[a:b], n))
             elif b > a:
                 rows.append(np.concatenate([words[a:b], np.full(n - (b - a), -1)])[None])
-            owners += [i] * (len(rows[-1]) if b > a else 0)
+            owners += [number[i]] * (len(rows[-1]) if b > a else 0)
         self.rows, inverse = np.unique(np.concatenate(rows), axis=0, return_inverse=True) if rows else (np.zeros((0, n), int), np.zeros(0, int))
         pairs = np.unique(np.stack([inverse.ravel(), np.array(owners, int)], 1), axis=0)
-        self.items = np.array([str(i) for i, _ in items], object)
         self.owner = pairs[:, 1]
         self.owner_ends = np.searchsorted(pairs[:, 0], np.arange(len(self.rows)), side="right")
         self.sizes = (self.rows >= 0).sum(1)
@@ -153,7 +153,7 @@ def phrase_matches(
     index: DataFrame, benchmark: DataFrame, n: int = 10, slack: int = 0, id_col: str = "item_id", text_col: str = "text", block_chars: int = 8_000_000
 ) -> DataFrame:
     """Per indexed document: ``doc_id``, ``n_words``, ``n_hit`` (words inside a match),
-    ``items`` (benchmark items found in it) and ``passages`` (matched stretches of words).
+    ``items`` (distinct ids of the benchmark items found in it) and ``passages`` (matched stretches of words).
 
     A benchmark text is searched as all its phrases of ``n`` words, or as one phrase if it is
     shorter; a text without words, or a null one, is never found. With ``slack`` 0 the phrase

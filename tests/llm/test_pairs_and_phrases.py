@@ -79,6 +79,14 @@ def test_phrases_equal_brute_force(spark, texts, block):
     assert all(sum(p.end - p.start for p in r.passages) == r.n_hit for r in found)
 
 
+@pytest.mark.parametrize("block", [8_000_000, 10])
+def test_repeated_benchmark_rows_name_an_item_once(spark, block):
+    docs = spark.createDataFrame([(1, "one two three four")], "doc_id long, text string")
+    items = spark.createDataFrame([("a", "one two"), ("a", "one two"), ("a", "three four"), ("b", "two three")], "item_id string, text string")
+    found = phrase_matches(positional_index(docs), items, n=2, block_chars=block).first()
+    assert (sorted(found["items"]), found.n_hit) == (["a", "b"], 4)
+
+
 def test_slack_finds_words_that_moved(spark):
     docs = spark.createDataFrame([(1, "one two x three four"), (2, "one x x x x two three four")], "doc_id long, text string")
     item = spark.createDataFrame([(9, "one two three four")], "item_id long, text string")
