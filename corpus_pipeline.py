@@ -25,9 +25,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_first_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group that shares 80 % of its 5-word n-grams."""
-    groups = jaccard_join.similar_components(docs, n=5, threshold="0.8")
-    return docs.join(groups.where("doc_id != component").select("doc_id"), "doc_id", "left_anti").select(*COLUMNS)
+    """The document with the smallest id of each group that shares 80 % of its 5-word n-grams.
+
+    A document is a pair of id and text: one that is delivered repeatedly is kept once, and of two
+    texts under one id each stays or goes by itself."""
+    rows = docs.select(*COLUMNS, F.xxhash64("doc_id", "text").alias("row"))
+    groups = jaccard_join.similar_components(rows, n=5, threshold="0.8", id_col="row").select("row", "component").distinct()
+    members = rows.select("row", "doc_id").distinct().join(groups, "row")
+    first = members.groupBy("component").agg(F.min(F.struct("doc_id", "row")).alias("first"))
+    similar = members.join(first, "component").where("row != first.row").select("row")
+    # copies collapse before the shuffle, which then also serves the join
+    return rows.dropDuplicates(["row"]).join(similar, "row", "left_anti").select(*COLUMNS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from corpus_pipeline import keep_first_of_similar
 from diaspark.llm.decontamination import phrase_matches, positional_index
 from diaspark.llm.jaccard_join import similar_components
 
@@ -56,6 +57,14 @@ def test_components_of_no_rows_and_repeated_rows(spark):
     assert similar_components(docs.where("doc_id < 0")).count() == 0
 
 
+def test_near_duplicates_go_by_row(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(40)) for w in "abc")
+    given = [(1, one), (1, one), (2, two), (3, one + " x"), (3, three), (4, two), (4, two), (5, None), (5, None), (2, two + " x")]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in given], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = sorted((r.doc_id, r.text or "") for r in keep_first_of_similar(spark, docs, "").collect())
+    assert [i for i, _ in kept] == [1, 2, 3, 5] and kept[0][1] == one and kept[1][1] in (two, two + " x") and kept[2][1] == three
+
+
 def brute_matches(text, items, n):
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     words, hit, found = word.findall(low(text)), set(), set()
