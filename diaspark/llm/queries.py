@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from diaspark.llm import bpe, cotraining, decontamination, html_text, jaccard_join, pii, quality_rules, secret_scan, url_filter
+from diaspark.llm import bpe, byte_bpe, cotraining, decontamination, fill_in_middle, html_text, jaccard_join, pii, quality_rules, secret_scan, url_filter
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -93,3 +93,19 @@ def article_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The article of every web page as plain text."""
     texts = html_text.extract_main_text(_table(spark, sf_dir, "pages"), keep=("url",))
     return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def byte_token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document as byte-level tokens for many languages, and back."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    coded = byte_bpe.decode(byte_bpe.encode(_table(spark, sf_dir, "documents"), ranks), ranks)
+    n_tokens = (F.octet_length("ids") / 4).cast("bigint")
+    return coded.select("doc_id", n_tokens.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def infilling_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document rearranged for infilling: its form, the sizes of its parts, and digests of
+    the new text and of the text rebuilt from it."""
+    made = fill_in_middle.rearrange(_table(spark, sf_dir, "documents"))
+    text = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(text, 256).alias("restored_sha256"))
