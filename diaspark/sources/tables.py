@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from diaspark.sources.schemas import RUN_TABLE_KEYS, SCHEMAS
+from diaspark.sources.schemas import RUN_TABLE_KEYS, SCHEMAS, SPECTRUM_PEAK
 
 
 def table_path(base: str, name: str) -> str:
@@ -58,6 +58,11 @@ def clean(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def spectrum_peaks(tables: Tables) -> DataFrame:
+    """The measured peaks of all runs; a repeated one counts once, as it would double a sum."""
+    return nan_as_null(tables.spark.read.schema(SPECTRUM_PEAK).parquet(table_path(tables.base, "spectrum_peak"))).distinct()
+
+
 class Tables:
     """Lazy accessor for the cleaned input tables of one directory."""
 

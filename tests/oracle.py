@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "run_files", "feature", "feature_ms2", "feature_transition", "score_ms2", "transition", "precursor",
-    "peptide", "peptide_protein_mapping", "protein", "score_peptide", "score_protein",
+    "peptide", "peptide_protein_mapping", "protein", "score_peptide", "score_protein", "spectrum_peak", "sample_sheet",
 ]
 
 

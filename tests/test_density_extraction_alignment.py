@@ -1,13 +1,11 @@
 import os
 
 import numpy as np
-from pyspark.sql import Window
-from pyspark.sql import functions as F
 
 from diaspark.operators.alignment import align_features
 from diaspark.operators.density import density_qvalues
-from diaspark.operators.extraction import extract_chromatograms
-from diaspark.plans.peakgroup_jobs import extract_chromatograms as extract_measured
+from diaspark.operators.extraction import near_peaks
+from diaspark.plans.spectra_jobs import extract_chromatograms, write_detected_peakgroups
 from diaspark.plans.sql import load_sql
 
 from .oracle import duck, spark_rows
@@ -25,26 +23,16 @@ def test_density_qvalue_laws(spark):
     assert min(r["qvalue"] for r in out) < 0.05
 
 
-def test_binned_extraction_equals_naive(spark):
+def test_grid_join_equals_naive(spark):
     rng = np.random.default_rng(5)
-    trans = [(t, 1, float(300 + 7.3 * t), 100.0) for t in range(50)]
-    peaks = []
-    for s in range(20):
-        for t in range(50):
-            mz = 300 + 7.3 * t
-            for off in (-40, -14, 0, 10, 14, 16, 60):
-                peaks.append((1, s, float(s), mz * (1 + off * 1e-6), float(rng.random())))
-    p = spark.createDataFrame(peaks, "run_id long, scan_id long, rt double, mz double, intensity double")
-    t = spark.createDataFrame(trans, "transition_id long, precursor_id long, product_mz double, library_rt double")
-    got = {(r["transition_id"], r["scan_id"]): round(r["intensity"], 9) for r in extract_chromatograms(p, t, ppm=30.0).collect()}
-    naive = (
-        p.crossJoin(t)
-        .filter(F.abs(F.col("mz") - F.col("product_mz")) <= F.col("product_mz") * 15e-6)
-        .groupBy("transition_id", "scan_id")
-        .agg(F.sum("intensity").alias("i"))
-    )
-    expect = {(r["transition_id"], r["scan_id"]): round(r["i"], 9) for r in naive.collect()}
-    assert got == expect
+    targets = [(1 + t % 2, t, float(300 + 7.3 * t), float(60 * (t % 7))) for t in range(50)]
+    offsets = (-40, -15, -14, 0, 10, 15, 16, 60)
+    peaks = [(run, s, float(15 * s), float(mz * (1 + rng.choice(offsets) * 1e-6))) for run, _, mz, _ in targets for s in range(-10, 40)]
+    p = spark.createDataFrame(peaks, "run_id long, scan_id long, rt double, mz double")
+    t = spark.createDataFrame(targets, "run_id long, target long, target_mz double, target_rt double")
+    got = sorted(tuple(r) for r in near_peaks(p, t, ["run_id"], 30.0, 90.0).select("target", "scan_id", "mz").collect())
+    expect = sorted((i, s, mz) for run, i, x, at in targets for r, s, rt, mz in peaks if r == run and abs(mz - x) <= x * 15e-6 and abs(rt - at) <= 45)
+    assert got == expect and len(got) > 100
 
 
 def test_chromatograms_sum_the_measured_fragment_peaks(spark, data_dir):
@@ -60,16 +48,28 @@ def test_chromatograms_sum_the_measured_fragment_peaks(spark, data_dir):
         JOIN precursor q ON q.id = t.precursor_id AND abs(p.rt - c.intercept - c.slope * q.library_rt) <= 300
         WHERE isolation_windows[p.window_index]."start" <= q.precursor_mz AND q.precursor_mz < isolation_windows[p.window_index]."end"
         GROUP BY ALL""")
-    found = extract_measured(spark, folder).where("status = 'extracted'")
+    found = extract_chromatograms(spark, folder).where("status = 'extracted' and ms_level = 2")
     assert expect and spark_rows(found.select("run_id", "transition_id", "scan_id", "intensity", "peaks"))[1] == expect
 
 
-def test_uncalibrated_run_is_reported_not_extracted(spark):
-    peaks = spark.createDataFrame([(r, 1, 50.0, 400.0, 1.0) for r in (1, 2)] + [(1, 2, 9000.0, 400.0, 1.0)], "run_id long, scan_id long, rt double, mz double, intensity double")
-    library = spark.createDataFrame([(7, 1, 400.0, 50.0)], "transition_id long, precursor_id long, product_mz double, library_rt double")
-    calibration = spark.createDataFrame([(1, 1.0, 0.0)], "run_id long, slope double, intercept double")
-    got = {(r.run_id, r.scan_id, r.status) for r in extract_chromatograms(peaks, library, calibration).collect()}
-    assert got == {(1, 1, "extracted"), (2, None, "no calibration")}
+def test_survey_traces_and_runs_without_calibration(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    rows = extract_chromatograms(spark, folder).collect()
+    _, lines = duck(folder, load_sql("calibrate_rt"))
+    assert {r.run_id for r in rows if r.status == "no calibration"} == {r[0] for r in lines if not r[5]}
+    survey = [r for r in rows if r.ms_level == 1]
+    assert survey and all(r.transition_id is None and r.intensity > 0 for r in survey)
+    assert len({(r.run_id, r.precursor_id, r.scan_id) for r in survey}) == len(survey)
+
+
+def test_written_candidates_name_the_runs_left_out(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    write_detected_peakgroups(spark, folder, str(tmp_path))
+    kept = {r.run_id for r in spark.read.parquet(f"{tmp_path}/peakgroups").collect()}
+    out = {r.run_id for r in spark.read.parquet(f"{tmp_path}/runs_left_out").collect()}
+    runs = {r.id for r in spark.read.parquet(f"{folder}/run_files.parquet").collect()}
+    assert kept and not kept & out and kept | out <= runs
+    assert any(f.name.startswith("run_id=") for f in (tmp_path / "peakgroups").iterdir())
 
 
 def test_density_keeps_the_mass_of_a_small_run(spark):
