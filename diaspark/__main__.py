@@ -10,7 +10,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from diaspark.plans import peakgroup_jobs, quantification, spectra_jobs, store_jobs, training_jobs, workflows
+from diaspark.plans import exchange_jobs, peakgroup_jobs, quantification, spectra_jobs, store_jobs, training_jobs, workflows
 from diaspark.session import configure
 
 MODULES = [quantification, peakgroup_jobs, training_jobs, store_jobs, spectra_jobs, workflows]
@@ -21,6 +21,8 @@ WRITERS = {
     "write-scored-fragments": quantification.write_scored_fragments,
     "write-training-set": quantification.write_training_set,
     "write-classifier-matrix": training_jobs.write_classifier_quant_matrix,
+    "write-run-exports": exchange_jobs.write_run_exports,
+    "write-imported-runs": exchange_jobs.write_imported_runs,
     "write-complete-matrix": spectra_jobs.write_complete_matrix,
     "write-detected-peakgroups": spectra_jobs.write_detected_peakgroups,
     "write-peakgroup-weights": training_jobs.write_peakgroup_weights,

@@ -158,6 +158,22 @@ SPECTRUM_PEAK = _struct(
     ("intensity", _D),
 )
 
+# Columns that quantification needs of a run's scored fragments when they are handed on as text.
+RUN_EXPORT = _struct(
+    ("run_id", _L),
+    ("feature_id", _L),
+    ("transition_id", _L),
+    ("protein_id", _L),
+    ("precursor_id", _L),
+    ("protein_accession", _S),
+    ("modified_sequence", _S),
+    ("precursor_charge", _L),
+    ("rt_apex", _D),
+    ("apex_intensity", _D),
+    ("peakgroup_qvalue", _D),
+    ("fragment_qvalue", _D),
+)
+
 # Tables whose rows belong to one run; they carry run_id and grow with the runs.
 RUN_TABLES = ["feature", "feature_ms2", "feature_transition", "score_ms2"]
 

@@ -2,9 +2,7 @@ import os
 import sqlite3
 import tempfile
 
-from pyspark.sql import functions as F
-
-from diaspark.sources.files import read_run_exports, write_tsv
+from diaspark.sources.files import read_stacked, write_tsv
 from diaspark.sources.rundb import RunDatabaseSource
 
 
@@ -31,6 +29,6 @@ def test_text_exports_round_trip_with_run_names(spark):
     d = tempfile.mkdtemp(prefix="diaspark-tsv-")
     df = spark.createDataFrame([(1, 2.5), (2, None)], "id long, x double")
     write_tsv(df.coalesce(1), os.path.join(d, "a"))
-    back = read_run_exports(spark, os.path.join(d, "a"), "*.csv")
+    back = read_stacked(spark, os.path.join(d, "a"), sep="\t", tag="run")
     assert sorted((r["id"], r["x"]) for r in back.collect()) == [("1", "2.5"), ("2", None)]
-    assert back.select(F.col("run").startswith("part-")).distinct().collect()[0][0]
+    assert all(r["run"].startswith("part-") for r in back.collect())
