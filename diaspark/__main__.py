@@ -23,6 +23,8 @@ WRITERS = {
     "write-classifier-matrix": training_jobs.write_classifier_quant_matrix,
     "write-run-exports": exchange_jobs.write_run_exports,
     "write-imported-runs": exchange_jobs.write_imported_runs,
+    "write-alignment-matrix": workflows.write_alignment_matrix,
+    "write-run-rt-alignment-matrix": workflows.write_run_rt_alignment_matrix,
     "write-complete-matrix": spectra_jobs.write_complete_matrix,
     "write-detected-peakgroups": spectra_jobs.write_detected_peakgroups,
     "write-peakgroup-weights": training_jobs.write_peakgroup_weights,

@@ -15,6 +15,12 @@ from pyspark.sql import functions as F
 
 from diaspark.functions.broadcast import per_run
 from diaspark.functions.columns import DEFAULT_FDR, strictly_below
+from diaspark.operators.fragments import run_names
+from diaspark.operators.matrix import matrix_column_names
+from diaspark.operators.peakgroups import export_peakgroups
+from diaspark.operators.rt import run_rt_mapping
+from diaspark.sources.files import write_tsv
+from diaspark.sources.tables import Tables
 
 
 def mapped_rt(rows: DataFrame, mapping: DataFrame, rt: str = "rt") -> DataFrame:
@@ -76,24 +82,39 @@ def align_features(
     )
 
 
-def alignment_matrix(aligned: DataFrame, names: DataFrame) -> DataFrame:
-    """Long precursor-by-run intensities of the aligned peak groups (pivot at the sink)."""
-    return aligned.join(per_run(names.select("run_id", "run_name")), "run_id", "left").select(
-        "precursor_id", "run_id", "run_name", "intensity", "rt"
-    )
+def run_rt_alignment(tables: Tables, max_rt_diff: float = 30.0) -> DataFrame:
+    """For review: each run's best confident peak group of a precursor near the precursor's seed.
 
+    Better is the lower run q-value, then the higher score, then the smaller run and feature id. The
+    seed is the best one over all runs. Times are compared on the reference run's scale; runs
+    without a line to it take no part. ``rt_deviation`` is signed."""
+    names, mapping = run_names(tables), run_rt_mapping(tables)
+    line = names.select("run_id").join(mapping.withColumn("other", F.lit(True)), "run_id", "left")
+    own = F.col("other").isNull()  # the reference run itself, which has no line
+    line = line.select("run_id", F.when(own, 0.0).otherwise(F.col("intercept")).alias("_b"), F.when(own, 1.0).otherwise(F.col("slope")).alias("_a")).where("_a IS NOT NULL")
+    scores = tables["score_ms2"].select("run_id", "feature_id", "score")
+    groups = export_peakgroups(tables, names).join(scores, ["run_id", "feature_id"]).join(per_run(line), "run_id")
+    groups = groups.withColumn("aligned_rt", F.col("_b") + F.col("_a") * F.col("rt"))
+    better = F.struct("m_score", -F.col("score"), "run_id", "feature_id")
+    seeds = groups.groupBy("precursor_id").agg(F.min_by(F.struct(F.col("run_id").alias("seed_run_id"), F.col("aligned_rt").alias("seed_rt")), better).alias("seed")).select("precursor_id", "seed.*")
+    near = groups.join(seeds, "precursor_id").withColumn("rt_deviation", F.col("aligned_rt") - F.col("seed_rt")).where(F.abs("rt_deviation") <= max_rt_diff)
+    columns = ["modified_sequence", "charge", "seed_run_id", "run_name", "feature_id", "rt", "rt_deviation", "intensity"]
+    chosen = near.groupBy("precursor_id", "run_id").agg(F.min_by(F.struct(*columns), better).alias("best")).select("precursor_id", "run_id", "best.*")
+    return chosen.select("precursor_id", "modified_sequence", "charge", "seed_run_id", "run_id", "run_name", "feature_id", "rt", "rt_deviation", "intensity")
 
-def write_alignment_matrix(matrix: DataFrame, names: DataFrame, path: str) -> None:
-    """Wide tab-separated form: one intensity column per run, sorted by run name."""
-    from diaspark.operators.matrix import matrix_column_names
 
+def wide_alignment(aligned: DataFrame, names: DataFrame, values: dict[str, str], keys: tuple[str, ...] = ("precursor_id",)) -> DataFrame:
+    """One row per ``keys``, and for each run, in the order of their names, one column for each of
+    ``values``: column to pivot, and what is put behind the run's name in its heading."""
     cols = matrix_column_names(names)
-    colmap = matrix.sparkSession.createDataFrame(cols, "run_id long, _col string")
-    wide = (
-        matrix.join(F.broadcast(colmap), "run_id")
-        .groupBy("precursor_id")
-        .pivot("_col", [c for _, c in cols])
-        .agg(F.first("intensity"))
-        .orderBy("precursor_id")
-    )
-    wide.write.mode("overwrite").option("sep", "\t").option("header", True).csv(path)
+    headings = aligned.sparkSession.createDataFrame(cols, "run_id long, heading string")
+    cells = aligned.join(per_run(headings), "run_id").groupBy(*keys).pivot("heading", [c for _, c in cols])
+    wide = cells.agg(*(F.first(v).alias(v) for v in values))
+    one = len(values) == 1  # Spark then names a column by its heading alone
+    picked = [F.col(f"`{c}`" if one else f"`{c}_{v}`").alias(f"{c}{behind}") for _, c in cols for v, behind in values.items()]
+    return wide.select(*keys, *picked)
+
+
+def write_wide(wide: DataFrame, path: str) -> None:
+    """Tab-separated text with a header, in the order of the first column."""
+    write_tsv(wide.orderBy(wide.columns[0]), path)

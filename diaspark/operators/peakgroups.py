@@ -218,10 +218,6 @@ def export_peakgroups(
         .groupBy("peptide_id")
         .agg(F.array_join(F.array_sort(F.collect_set("protein_accession")), ";").alias("protein_accessions"))
     )
-    # Fragment ids per peak group: bounded by the transitions of one precursor.
-    frags = tables["feature_transition"].groupBy("run_id", "feature_id").agg(
-        F.array_sort(F.collect_set("transition_id")).alias("transition_ids")
-    )
     ms2 = tables["feature_ms2"].select("run_id", "feature_id", F.col("area_intensity").alias("intensity"))
     rows = (
         pg.join(prec, "precursor_id")
@@ -229,10 +225,14 @@ def export_peakgroups(
         .join(proteins, "peptide_id")
         .join(pep, "peptide_id")
         .join(ms2, ["run_id", "feature_id"], "left")
-        .join(frags, ["run_id", "feature_id"], "left")
         .join(per_run(names.select("run_id", "run_name")), "run_id", "left")
     )
-    return rows.select(
+    # Fragment ids per confident peak group: bounded by the transitions of one precursor.
+    fragments = tables["feature_transition"].select("run_id", "feature_id", "transition_id")
+    listed = fragments.join(rows.select("run_id", "feature_id"), ["run_id", "feature_id"], "left_semi").groupBy("run_id", "feature_id").agg(
+        F.array_sort(F.collect_set("transition_id")).alias("transition_ids")
+    )
+    return rows.join(listed, ["run_id", "feature_id"], "left").select(
         "run_id",
         "run_name",
         "feature_id",

@@ -86,9 +86,26 @@ def align_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def alignment_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Aligned intensities per precursor and run."""
+    """Aligned intensities: one row per precursor, one column per run."""
     tables = Tables(spark, sf_dir)
-    return al.alignment_matrix(aligned(tables), run_names(tables))
+    return al.wide_alignment(aligned(tables), run_names(tables), {"intensity": ""})
+
+
+def write_alignment_matrix(spark: SparkSession, sf_dir: str, out_path: str) -> None:
+    """Write the aligned intensities as tab-separated text."""
+    al.write_wide(alignment_matrix(spark, sf_dir), out_path)
+
+
+def run_rt_alignment_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Aligned peak groups with their seed run and retention-time deviation, for review."""
+    return al.run_rt_alignment(Tables(spark, sf_dir))
+
+
+def write_run_rt_alignment_matrix(spark: SparkSession, sf_dir: str, out_path: str) -> None:
+    """Write the review table: per run an intensity and a deviation column."""
+    tables = Tables(spark, sf_dir)
+    wide = al.wide_alignment(al.run_rt_alignment(tables), run_names(tables), {"intensity": "", "rt_deviation": "_rt_deviation"}, ("precursor_id", "modified_sequence", "charge", "seed_run_id"))
+    al.write_wide(wide, out_path)
 
 
 def baseline_workflow(spark: SparkSession, sf_dir: str, continue_on_invalid_library: bool = False) -> DataFrame:
@@ -97,4 +114,4 @@ def baseline_workflow(spark: SparkSession, sf_dir: str, continue_on_invalid_libr
     require_valid_library(Tables(spark, sf_dir), continue_on_invalid_library)
     weights = learned_peakgroup_weights(Tables(spark, sf_dir))
     tables = rescored_tables(spark, sf_dir, weights, "precursor")
-    return al.alignment_matrix(aligned(tables), run_names(tables))
+    return al.wide_alignment(aligned(tables), run_names(tables), {"intensity": ""})

@@ -40,23 +40,30 @@ def checkpoint_root(spark: SparkSession) -> str:
     return d
 
 
-def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A folder for one job over given input folders, below the checkpoint folder, so that
-    a rerun or restart finds its earlier state. State belongs to the library version and to
-    the input files' names, sizes and times: when any of them changes, the job starts anew."""
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """The state of the files below a path: their names, sizes and times."""
     from pyspark.sql import functions as F
 
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return hashlib.sha1("\x00".join(map(str, files.agg(F.count("*"), F.sum(mark)).first())).encode()).hexdigest()[:16]
+
+
+def state_dir(spark: SparkSession, job: str, *key: str) -> str:
+    """A folder for what one job keeps, below the checkpoint folder. It belongs to the library
+    version and to ``key``, for example the folder of input tables."""
     from diaspark import __version__
 
-    key = []
-    for folder in inputs:
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-        mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
-        key += [os.path.abspath(folder), *map(str, files.agg(F.count("*"), F.sum(mark)).first())]
     token = hashlib.sha1("\x00".join(key).encode()).hexdigest()[:16]
     return os.path.join(checkpoint_root(spark), "diaspark", f"v{__version__}", job, token)
 
 
+def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
+    """A folder for one job over given input folders, so that a rerun or restart finds its earlier
+    state. When any input file changes, the job starts anew."""
+    return state_dir(spark, job, *(x for folder in inputs for x in (os.path.abspath(folder), fingerprint(spark, folder))))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a stored Parquet table exists at ``path`` (any file system Spark reads)."""
     from pyspark.errors import AnalysisException

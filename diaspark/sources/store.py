@@ -1,22 +1,29 @@
-"""Stored per-run tables: ingest with declared schemas, and merging re-delivered runs.
+"""The store of an experiment: cleaned tables and the results made from them.
 
-Per-run tables are stored as Parquet partitioned by ``run_id``. Writes replace whole
-run partitions (dynamic partition overwrite), so loading the same input again, or
-again after a stop at any point, leaves the same stored rows: nothing is appended
-twice. Library and global-score tables are stored whole.
-"""
+Everything stored is a *part*: a Parquet folder that belongs to a name and to the state of the
+files it was made from. A part is written to a folder of its own and then entered in a log, so one
+that a stopped job left half written is never read, and one whose inputs haven't changed is never
+made again. A corrected delivery makes new parts; nothing is mended in place.
+
+Readers see *publications*: lists of parts that took effect together by writing one small file.
+Until then they read the previous ones. One job at a time may write. Parts of earlier publications
+stay on disk until their folders are deleted."""
 
 from __future__ import annotations
 
-import os
+import json
+import uuid
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from diaspark.session import path_exists
-from diaspark.sources.schemas import LIBRARY_TABLES, RUN_TABLE_KEYS, RUN_TABLES, SCHEMAS
-from diaspark.sources.tables import nan_as_null, table_path
+from diaspark.functions.broadcast import per_run
+from diaspark.session import fingerprint, path_exists
+from diaspark.sources.schemas import LIBRARY_TABLES, RUN_TABLES, SCHEMAS
+from diaspark.sources.tables import Tables, nan_as_null, read_raw, table_path
 
 
 class SchemaMismatchError(ValueError):
@@ -33,101 +40,100 @@ def check_declared_schema(spark: SparkSession, path: str, name: str) -> None:
             raise SchemaMismatchError(f"{name}: column {f.name} is {found[f.name].simpleString()}, declared {f.dataType.simpleString()}")
 
 
-def _write_runs(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
-        .parquet(path)
-    )
+PART = "name string, state string, path string, columns string"
+PUBLICATION = "version int, name string, path string"
 
 
-def ingest_run_results(spark: SparkSession, src_dir: str, store_dir: str) -> DataFrame:
-    """Load every table with its declared schema, clean it and store it.
+class Store:
+    """Parts and publications below one folder."""
 
-    NaN becomes null, exact repeated rows count once, and rows of per-run tables whose
-    run is not in run_files go to ``_quarantine/<table>`` instead of the store.
-    Returns one row per (table_name, run_id) with rows kept and quarantined."""
-    for name in ["run_files", *RUN_TABLES, *LIBRARY_TABLES]:
-        check_declared_schema(spark, table_path(src_dir, name), name)
-    read = {n: spark.read.schema(SCHEMAS[n]).parquet(table_path(src_dir, n)) for n in SCHEMAS}
-    runs = read["run_files"].distinct()
-    runs.write.mode("overwrite").parquet(os.path.join(store_dir, "run_files"))
-    run_ids = runs.select(F.col("id").alias("run_id")).distinct()
-    for name in LIBRARY_TABLES:
-        nan_as_null(read[name]).distinct().write.mode("overwrite").parquet(os.path.join(store_dir, name))
-    for name in RUN_TABLES:
-        rows = nan_as_null(read[name]).distinct()
-        _write_runs(rows.join(run_ids, "run_id", "left_semi"), os.path.join(store_dir, name))
-        quarantined = rows.join(run_ids, "run_id", "left_anti")
-        _write_runs(quarantined, os.path.join(store_dir, "_quarantine", name))
-    return stored_counts(spark, store_dir)
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+
+    def _entries(self, log: str, schema: str) -> list[Row]:
+        path = f"{self.folder}/{log}"
+        return self.spark.read.schema(schema).parquet(path).collect() if path_exists(self.spark, path) else []
+
+    def _enter(self, log: str, schema: str, rows: list[tuple]) -> None:
+        """All rows go into one file, which appears at once."""
+        self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{self.folder}/{log}")
+
+    def _read(self, part: Row) -> DataFrame:
+        """With the declared columns, as a part without rows has no file that tells them."""
+        columns = T.StructType.fromJson(json.loads(part.columns))
+        return self.spark.read.schema(columns).parquet(part.path).select(*columns.names)
+
+    def part(self, name: str, state: str, make: Callable[[], DataFrame], partition_by: tuple[str, ...] = ()) -> DataFrame:
+        """The part of this name and state, made only if the store lacks it."""
+        for part in self._entries("parts", PART):
+            if (part.name, part.state) == (name, state):
+                return self._read(part)
+        rows = make()
+        part = Row(name=name, state=state, path=f"{self.folder}/data/{name}/{uuid.uuid4().hex}", columns=rows.schema.json())
+        if partition_by:  # rows of a run go to few files; large runs are split
+            rows = rows.hint("rebalance", *map(F.col, partition_by))
+        rows.write.partitionBy(*partition_by).parquet(part.path)
+        self._enter("parts", PART, [tuple(part)])
+        return self._read(part)
 
+    def published(self) -> dict[str, str]:
+        """Names and paths of what is in effect."""
+        rows = self._entries("publications", PUBLICATION)
+        last = max((r.version for r in rows), default=0)
+        return {r.name: r.path for r in rows if r.version == last}
 
-def _read_or_empty(spark: SparkSession, path: str, name: str) -> DataFrame:
-    if path_exists(spark, path):
-        return spark.read.schema(SCHEMAS[name]).parquet(path)
-    return spark.createDataFrame([], SCHEMAS[name])
+    def publish(self, state: str, names: list[str]) -> None:
+        """Let the parts of these names and this state take effect together."""
+        paths = {r.name: r.path for r in self._entries("parts", PART) if r.state == state and r.name in names}
+        if paths != self.published():
+            version = 1 + max((r.version for r in self._entries("publications", PUBLICATION)), default=0)
+            self._enter("publications", PUBLICATION, [(version, *entry) for entry in paths.items()])
 
+    def read(self, name: str) -> DataFrame:
+        """A published result."""
+        path = self.published()[name]
+        return next(self._read(part) for part in self._entries("parts", PART) if part.path == path)
 
-def stored_counts(spark: SparkSession, store_dir: str) -> DataFrame:
-    parts = []
+
+class StoredTables(Tables):
+    """Tables of a store. They are clean, so reading them needs no shuffle for repeated rows."""
+
+    def __init__(self, spark: SparkSession, frames: dict[str, DataFrame], set_aside: dict[str, DataFrame], state: str):
+        super().__init__(spark, "")
+        self._cache, self.set_aside, self.state = frames, set_aside, state
+
+    def raw(self, name: str) -> DataFrame:
+        return self[name]
+
+
+def store_tables(store: Store, src_dir: str) -> StoredTables:
+    """Store all delivered tables, cleaned: declared types, NaN as null, repeated rows once. Rows of
+    runs that ``run_files`` doesn't list are set aside. Only tables whose files have changed, or all
+    tables of runs if ``run_files`` has, are read again."""
+    spark = store.spark
+    for name in SCHEMAS:
+        check_declared_schema(spark, table_path(src_dir, name), name)
+    states = {name: fingerprint(spark, table_path(src_dir, name)) for name in SCHEMAS}
+    cleaned = lambda name: nan_as_null(read_raw(spark, src_dir, name)).distinct()
+    frames, set_aside = {}, {}
+    for name in ["run_files", *LIBRARY_TABLES]:
+        frames[name] = store.part(name, states[name], lambda: cleaned(name))
+    runs = frames["run_files"].select(F.col("id").alias("run_id"), F.lit(1).alias("listed")).distinct()
     for name in RUN_TABLES:
-        kept = _read_or_empty(spark, os.path.join(store_dir, name), name).groupBy("run_id").agg(
-            F.count(F.lit(1)).alias("rows_kept")
-        )
-        quar = _read_or_empty(spark, os.path.join(store_dir, "_quarantine", name), name).groupBy("run_id").agg(
-            F.count(F.lit(1)).alias("rows_quarantined")
-        )
-        parts.append(kept.join(quar, "run_id", "full").select(F.lit(name).alias("table_name"), "run_id", "rows_kept", "rows_quarantined"))
-    for name in LIBRARY_TABLES:
-        n = _read_or_empty(spark, os.path.join(store_dir, name), name).agg(F.count(F.lit(1)).alias("rows_kept"))
-        parts.append(n.select(F.lit(name).alias("table_name"), F.lit(None).cast("long").alias("run_id"), "rows_kept", F.lit(0).cast("long").alias("rows_quarantined")))
-    out = reduce(DataFrame.unionByName, parts)
-    return out.select(
-        "table_name",
-        "run_id",
-        F.coalesce("rows_kept", F.lit(0)).cast("long").alias("rows_kept"),
-        F.coalesce("rows_quarantined", F.lit(0)).cast("long").alias("rows_quarantined"),
-    )
-
-
-def merge_delivery(spark: SparkSession, store_dir: str, name: str, delivery: DataFrame) -> DataFrame:
-    """Merge one delivery of a per-run table into the store by key.
-
-    For the runs in the delivery, stored rows and delivered rows are combined; a key
-    keeps its one distinct row. Keys holding different rows are conflicts: they are
-    written to ``_conflicts/<table>`` and the stored row (if any) is kept instead of
-    picking one. Merging the same delivery twice changes nothing. Returns the
-    conflicting rows of this delivery."""
-    keys = RUN_TABLE_KEYS[name]
-    path = os.path.join(store_dir, name)
-    delivery = nan_as_null(delivery.select(*[f.name for f in SCHEMAS[name].fields])).distinct()
-    runs = delivery.select("run_id").distinct()
-    stored = _read_or_empty(spark, path, name).join(runs, "run_id", "left_semi")
-    both = stored.withColumn("_stored", F.lit(1)).unionByName(delivery.withColumn("_stored", F.lit(0)))
-    distinct_rows = both.groupBy(*[f.name for f in SCHEMAS[name].fields]).agg(F.max("_stored").alias("_stored"))
-    per_key = distinct_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    conflict_keys = per_key.filter(F.col("_n") > 1).select(*keys)
-    clean_rows = distinct_rows.join(conflict_keys, keys, "left_anti")
-    kept_conflicts = distinct_rows.join(conflict_keys, keys, "left_semi").filter(F.col("_stored") == 1)
-    merged = clean_rows.unionByName(kept_conflicts).drop("_stored")
-    conflicts = distinct_rows.join(conflict_keys, keys, "left_semi").filter(F.col("_stored") == 0).drop("_stored")
-    # The merged rows read the partitions they replace: cut the lineage first.
-    merged = merged.checkpoint(eager=True)
-    conflicts = conflicts.checkpoint(eager=True)
-    _write_runs(merged, path)
-    if not conflicts.isEmpty():
-        conflicts.write.mode("append").parquet(os.path.join(store_dir, "_conflicts", name))
-    return conflicts
-
-
-def upsert_counts(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Stored row counts per run of the three merged tables."""
-    cols = {"feature": "feature_rows", "feature_transition": "feature_transition_rows", "score_ms2": "score_ms2_rows"}
-    parts = [
-        _read_or_empty(spark, os.path.join(store_dir, n), n).groupBy("run_id").agg(F.count(F.lit(1)).alias(c))
-        for n, c in cols.items()
-    ]
-    out = parts[0].join(parts[1], "run_id", "full").join(parts[2], "run_id", "full")
-    return out.select("run_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in cols.values()])
+        marked = lambda: cleaned(name).join(per_run(runs), "run_id", "left").withColumn("known", F.coalesce("listed", F.lit(0))).drop("listed")
+        states[name] += states["run_files"]
+        rows = store.part(name, states[name], marked, ("known", "run_id"))
+        frames[name], set_aside[name] = (rows.where(F.col("known") == k).select(*SCHEMAS[name].names) for k in (1, 0))
+    return StoredTables(spark, frames, set_aside, "-".join(states.values()))
+
+
+def stored_counts(tables: StoredTables) -> DataFrame:
+    """Rows kept and set aside per table and run; library tables have no run."""
+    def counts(name: str, rows: DataFrame, kept: bool) -> DataFrame:
+        run = F.col("run_id") if name in RUN_TABLES else F.lit(None).cast("bigint")
+        n = rows.groupBy(*(["run_id"] if name in RUN_TABLES else [])).count()
+        zero = F.lit(0).cast("bigint")
+        return n.select(F.lit(name).alias("table_name"), run.alias("run_id"), (F.col("count") if kept else zero).alias("rows_kept"), (zero if kept else F.col("count")).alias("rows_quarantined"))
+
+    parts = [counts(name, tables[name], True) for name in [*RUN_TABLES, *LIBRARY_TABLES]]
+    return reduce(DataFrame.unionByName, [*parts, *(counts(name, rows, False) for name, rows in tables.set_aside.items())])
