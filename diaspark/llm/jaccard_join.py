@@ -4,15 +4,18 @@ Documents whose sets of n-grams reach a Jaccard similarity are linked. The join
 all pairs of similar documents; it keeps just enough links to connect each component.
 
 1. *Sets.* Equal sets are one node from here on, so exact copies cost nothing.
-2. *Families.* Sets over the threshold differ in at most ``k`` n-grams, so of ``k + 1`` parts
+2. *Rest.* A linked set shares most of its n-grams. One that has more n-grams of its own than a
+   link allows is linked with none and leaves, which most documents do. Without them, passages that
+   many documents share can't string unlike ones together.
+3. *Families.* Sets over the threshold differ in at most ``k`` n-grams, so of ``k + 1`` parts
    into which n-grams are dealt by hash, at least one is the same in both. Sets with an equal
    part are put in one family (connected components). No link crosses two families, and a
    passage shared by many unlike documents joins none of them.
-3. *Token-group matrix.* Inside a family, similar sets are sorted into groups, and each
+4. *Token-group matrix.* Inside a family, similar sets are sorted into groups, and each
    group's union of n-grams is stored. A set can only be linked with a member of a group if
    the union holds enough of its n-grams; only such groups are opened and compared exactly.
    A large family is split into blocks, and pairs of blocks go to different tasks.
-4. The links found connect the nodes to the final components."""
+5. The links found connect the nodes to the final components."""
 
 from __future__ import annotations
 
@@ -63,10 +66,10 @@ def _signatures(grams: np.ndarray, threshold: Fraction) -> np.ndarray:
     n, found = len(grams), []
     most = (1 - threshold) / (1 + threshold)  # of both sizes together, in n-grams that differ
     c = int(np.floor(np.log(n) / np.log(CLASS_RATIO) + 1e-9))
-    for size_class in (c, c + 1):
+    for size_class in range(c, c + 2 + math.ceil(math.log(1 / threshold) / math.log(CLASS_RATIO))):
         upper = CLASS_RATIO ** (size_class + 1)
         if size_class > c and n < threshold * Fraction(CLASS_RATIO**size_class) * Fraction(999, 1000):
-            continue  # too small for a link with the next class
+            break  # too small for a link with this class
         differ = int(most * Fraction(2 * upper))
         if differ == 0:
             continue  # only equal sets are linked
@@ -99,6 +102,58 @@ def _hashed_sets(texts: DataFrame, n: int) -> DataFrame:
     return texts.mapInArrow(build, "id bigint, size bigint, node bigint")
 
 
+def own_grams(texts: DataFrame, n: int) -> DataFrame:
+    """``(node, own, blocks)``: how many n-grams of a set no other set has, summed over the blocks of
+    texts that hold the set. Only every second n-gram is looked at, so there may be more.
+
+    A block asks about each n-gram for two of its sets at most: if it holds more, they all know that
+    the n-gram isn't their own. So one that a third of all texts share makes two rows a block."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, 1):
+            grams, offsets = gram_sets(batch.column(1), n)
+            sets = {set_node(s): s for a, b in zip(offsets[:-1], offsets[1:]) if len(s := grams[a:b])}
+            if not sets:
+                continue
+            nodes, sizes = np.array(list(sets), np.int64), [len(s) for s in sets.values()]
+            gram, which = np.concatenate(list(sets.values())), np.repeat(np.arange(len(nodes)), sizes)
+            half = gram & np.uint64(1) == 0
+            gram, which = gram[half], which[half]
+            order = np.argsort(gram, kind="stable")
+            gram, which = gram[order], which[order]
+            asked = np.append([True, True], gram[2:] != gram[:-2])[: len(gram)]
+            gram, which = gram[asked], which[asked]
+            # and a row for each set with the number of its questions, under an odd n-gram, which no question has
+            total = np.bincount(which, minlength=len(nodes))
+            columns = (np.append(gram, mix(nodes.view(np.uint64)) | np.uint64(1)).view(np.int64), np.append(nodes[which], nodes), np.append(np.zeros(len(gram), np.int32), total + 1))
+            yield pa.RecordBatch.from_arrays([pa.array(columns[0]), pa.array(columns[1]), pa.array(columns[2].astype(np.int32))], names=["gram", "node", "asked"])
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Count questions, and take off those about n-grams that several sets have."""
+        shared, left = None, [np.zeros(0, np.int64)] * 2  # the last n-gram if it is shared, or else its rows
+        for batch in batches:
+            gram, node, asked = (c.to_numpy() for c in batch.columns)
+            sums = asked > 0
+            yield counted(node[sums], asked[sums] - 1, np.ones(sums.sum(), np.int64))
+            gram, node = np.append(left[0], gram[~sums]), np.append(left[1], node[~sums])
+            if not len(gram):
+                continue
+            first = np.flatnonzero(np.append(True, gram[1:] != gram[:-1]))
+            size = np.diff(np.append(first, len(gram)))
+            several = (np.minimum.reduceat(node, first) != np.maximum.reduceat(node, first)) | (gram[first] == shared)
+            shared, left = (gram[-1], [gram[:0], node[:0]]) if several[-1] else (None, [gram[first[-1] :], node[first[-1] :]])
+            taken = node[np.repeat(several, size)]
+            yield counted(taken, np.full(len(taken), -1), np.zeros(len(taken), np.int64))
+
+    def counted(node: np.ndarray, own: np.ndarray, n_blocks: np.ndarray) -> pa.RecordBatch:
+        nodes, which = np.unique(node, return_inverse=True)
+        sums = [np.bincount(which.ravel(), weights=w, minlength=len(nodes)).astype(np.int64) for w in (own, n_blocks)]
+        return pa.RecordBatch.from_arrays([pa.array(nodes), *map(pa.array, sums)], names=["node", "own", "blocks"])
+
+    asked = texts.mapInArrow(ask, "gram bigint, node bigint, asked int").repartition("gram").sortWithinPartitions("gram")
+    return asked.mapInArrow(answer, "node bigint, own bigint, blocks bigint").groupBy("node").agg(F.sum("own").alias("own"), F.sum("blocks").alias("blocks"))
+
+
 def _candidates(texts: DataFrame, n: int, threshold: Fraction) -> DataFrame:
     """Links ``(a, b)`` that connect all nodes with an equal signature.
 
@@ -207,6 +262,10 @@ def similar_components(
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
     sets = _hashed_sets(texts, n).checkpoint()
     nodes = sets.where("size > 0").groupBy("node").agg(F.min("id").alias("first_id"), F.max("size").alias("size"))
+    # a link leaves a set at most this many n-grams of its own
+    spare = F.col("size") - F.ceil(F.col("size") * t.numerator / F.lit(t.denominator) - 1e-9)
+    open_ids = nodes.join(own_grams(texts, n), "node").where(F.col("own") <= F.col("blocks") * spare).select(F.col("first_id").alias("id"))
+    texts = texts.join(open_ids.distinct(), "id", "left_semi").checkpoint()
     family = components(_candidates(texts, n, t))
     alike = family.join(nodes, "node").select("node", "first_id", "size", "component")
 

@@ -44,13 +44,20 @@ def brute_components(texts, n, numerator, denominator):
     return {i: (len(s), r) for i, (s, r) in enumerate(zip(sets, root))}
 
 
-@pytest.mark.parametrize("n,threshold,block", [(3, "0.9", 2_000_000), (5, "0.8", 2_000_000), (3, "0.9", 150)])
+@pytest.mark.parametrize("n,threshold,block", [(3, "0.9", 2_000_000), (5, "0.8", 2_000_000), (3, "0.9", 150), (2, "0.5", 2_000_000)])
 def test_components_equal_brute_force(spark, texts, n, threshold, block):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, component string")
     found = {r.doc_id: (r.n_grams, r.component) for r in similar_components(docs, n, threshold, block_grams=block).collect()}
     assert found == brute_components(texts, n, int(threshold[2:]), 10)
 
 
+def test_small_sets_are_linked_with_large_ones(spark):
+    words = [f"w{i}" for i in range(40)]
+    docs = [(i, " ".join(words[:size])) for i, size in enumerate((40, 20, 10, 5, 3))] + [(9, "other words only")]
+    found = {r.doc_id: r.component for r in similar_components(spark.createDataFrame(docs, "doc_id long, text string"), 1, "0.5").collect()}
+    assert found == {0: 0, 1: 0, 2: 0, 3: 0, 4: 0, 9: 9}
+
+
 def test_components_of_no_rows_and_repeated_rows(spark):
     docs = spark.createDataFrame([(4, "a b c d"), (4, "a b c d"), (2, None)], "doc_id long, text string")
     assert sorted(map(tuple, similar_components(docs).collect())) == [(2, 0, 2), (4, 1, 4), (4, 1, 4)]
