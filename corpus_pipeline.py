@@ -39,9 +39,11 @@ def keep_first_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without ten consecutive words of a benchmark text."""
-    found = decontamination.phrase_matches(decontamination.positional_index(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), n=10)
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(*COLUMNS)
+    """Documents without ten consecutive words of a benchmark text. Of two texts under one id, each
+    stays or goes by itself."""
+    rows = docs.withColumn("row", F.xxhash64("doc_id", "text"))
+    found = decontamination.phrase_matches(decontamination.positional_index(rows, id_col="row"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), n=10)
+    return rows.join(found.where("n_hit > 0").select(F.col("doc_id").alias("row")), "row", "left_anti").select(*COLUMNS)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -28,8 +28,9 @@ INDEX_SCHEMA = "doc_ids array<bigint>, starts array<bigint>, sizes array<int>, t
 MATCH_SCHEMA = "segment bigint, ordinal int, doc_id bigint, n_words bigint, n_hit bigint, items array<string>, passages array<struct<start:bigint,end:bigint>>"
 
 
-def _lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
-    return pa.LargeListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int64()), pa.array(values)).cast(pa.list_(pa.array(values).type))
+def _lists(values: np.ndarray | pa.Array, ends: np.ndarray) -> pa.Array:
+    values = values if isinstance(values, pa.Array) else pa.array(values)
+    return pa.LargeListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int64()), values).cast(pa.list_(values.type))
 
 
 def positional_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -37,7 +38,7 @@ def positional_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     positions and sizes in words, its distinct tokens, and each token's sorted positions.
 
     A null or empty text has no tokens and stays in the index with size 0; repeated rows are
-    documents of their own; other columns are ignored; an empty table gives an empty index."""
+    documents of their own, and so are rows without an id; other columns are ignored; an empty table gives an empty index."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, 1, SEGMENT_BYTES):
@@ -49,7 +50,7 @@ def positional_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             order = np.argsort(words, kind="stable")
             words = words[order]
             last = np.flatnonzero(np.append(words[1:] != words[:-1], True)) if len(words) else np.zeros(0, np.int64)
-            row = [batch.column(0).to_numpy(zero_copy_only=False), starts, sizes.astype(np.int32), words[last], (last + 1).astype(np.int32), at[order]]
+            row = [batch.column(0), starts, sizes.astype(np.int32), words[last], (last + 1).astype(np.int32), at[order]]
             yield pa.RecordBatch.from_arrays([_lists(x, np.array([len(x)])) for x in row], names=[c.split()[0] for c in INDEX_SCHEMA.split(", ")])
 
     return docs.select(F.col(id_col).cast("bigint"), F.col(text_col).cast("string")).mapInArrow(build, INDEX_SCHEMA)
@@ -116,7 +117,8 @@ def _search(phrases, slack: int):
         p: Phrases = phrases.value
         for batch in batches:
             for i in range(len(batch)):
-                segment, docs, starts, sizes, tokens, ends, positions = (c[i].as_py() if k == 0 else c[i].values.to_numpy(zero_copy_only=False) for k, c in enumerate(batch.columns))
+                segment, docs = batch.column(0)[i].as_py(), batch.column(1)[i].values  # ids may be null
+                starts, sizes, tokens, ends, positions = (c[i].values.to_numpy(zero_copy_only=False) for c in batch.columns[2:])
                 phrase, start = p.find(tokens, ends.astype(np.int64), positions, slack)
                 start = np.maximum(start, 0)
                 width = p.sizes[phrase]
@@ -136,7 +138,7 @@ def _search(phrases, slack: int):
                 pairs = np.unique(np.stack([np.repeat(of, n), owner], 1), axis=0).astype(int)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.full(len(docs), segment)), pa.array(np.arange(len(docs), dtype=np.int32)), pa.array(docs), pa.array(sizes.astype(np.int64)), pa.array(n_hit),
+                        pa.array(np.full(len(docs), segment)), pa.array(np.arange(len(docs), dtype=np.int32)), docs, pa.array(sizes.astype(np.int64)), pa.array(n_hit),
                         _lists_of(pa.array(p.items[pairs[:, 1]], pa.string()), np.bincount(pairs[:, 0], minlength=len(docs))), _lists_of(runs, np.bincount(doc[opens], minlength=len(docs))),
                     ],
                     names=[c.split()[0] for c in ("segment ", "ordinal ", "doc_id ", "n_words ", "n_hit ", "items ", "passages ")],

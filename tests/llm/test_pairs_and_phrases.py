@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from corpus_pipeline import keep_first_of_similar
+from corpus_pipeline import drop_contaminated, keep_first_of_similar
 from diaspark.llm.decontamination import phrase_matches, positional_index
 from diaspark.llm.jaccard_join import similar_components
 
@@ -95,6 +95,14 @@ def test_phrases_equal_brute_force(spark, texts, block):
     assert all(sum(p.end - p.start for p in r.passages) == r.n_hit for r in found)
 
 
+def test_contaminated_documents_go_by_row(spark, tmp_path):
+    passage = " ".join(f"b{i}" for i in range(12))
+    spark.createDataFrame([("x", passage)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    given = [(1, "clean text"), (1, "before " + passage), (None, "clean too"), (None, passage), (3, None)]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in given], "doc_id long, text string, lang string, source string, n_chars long")
+    assert {(r.doc_id, r.text) for r in drop_contaminated(spark, docs, str(tmp_path)).collect()} == {(1, "clean text"), (None, "clean too"), (3, None)}
+
+
 @pytest.mark.parametrize("block", [8_000_000, 10])
 def test_repeated_benchmark_rows_name_an_item_once(spark, block):
     docs = spark.createDataFrame([(1, "one two three four")], "doc_id long, text string")
