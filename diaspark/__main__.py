@@ -10,10 +10,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from diaspark.plans import exchange_jobs, peakgroup_jobs, quantification, spectra_jobs, store_jobs, training_jobs, workflows
+from diaspark.plans import comparison_jobs, exchange_jobs, peakgroup_jobs, quantification, spectra_jobs, store_jobs, training_jobs, workflows
 from diaspark.session import configure
 
-MODULES = [quantification, peakgroup_jobs, training_jobs, store_jobs, spectra_jobs, workflows]
+MODULES = [quantification, peakgroup_jobs, training_jobs, store_jobs, spectra_jobs, comparison_jobs, workflows]
 
 WRITERS = {
     "write-matrix": quantification.write_quant_matrix,
@@ -25,6 +25,7 @@ WRITERS = {
     "write-imported-runs": exchange_jobs.write_imported_runs,
     "write-alignment-matrix": workflows.write_alignment_matrix,
     "write-run-rt-alignment-matrix": workflows.write_run_rt_alignment_matrix,
+    "write-compared-classifiers": comparison_jobs.write_compared_classifiers,
     "write-complete-matrix": spectra_jobs.write_complete_matrix,
     "write-detected-peakgroups": spectra_jobs.write_detected_peakgroups,
     "write-peakgroup-weights": training_jobs.write_peakgroup_weights,

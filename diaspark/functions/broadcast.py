@@ -13,5 +13,5 @@ from pyspark.sql import functions as F
 
 
 def per_run(df: DataFrame) -> DataFrame:
-    """Mark a table of at most a few rows per run for broadcasting."""
+    """Mark a table of a bounded number of rows per run for broadcasting."""
     return F.broadcast(df)

@@ -1,35 +1,46 @@
 """q-values from smoothed target and decoy score densities instead of counts.
 
-Per run, scores are binned on a fixed grid between the run's minimum and maximum
-score; target and decoy histograms are smoothed with a Gaussian kernel (bandwidth by
-Silverman's rule per run and class), and the smoothed tail masses replace the counts
-``T(x)`` and ``D(x)`` of the counting estimator. The grid has ``bins`` cells per run
-whatever the data size, so the smoothing (an equi join of histogram cells with kernel
-offsets) and the tail sums (a window over the grid cells of one run) stay small; rows
-get their q-value by an equi join on (run, cell).
+Each run's scores are first placed between its own quantiles, which a mergeable sketch gives, so a
+place says what share of the run scores lower. One extreme score then moves no other one, and no cell
+of the grid holds more than its share unless scores are equal. Target and decoy histograms over these
+places are smoothed with a Gaussian kernel (bandwidth by Silverman's rule per run and class), and
+the smoothed tail masses replace the counts ``T(x)`` and ``D(x)`` of the counting estimator. The grid
+has ``bins`` cells per run whatever the data size, so smoothing and tail sums stay small; rows get
+their q-value by a join on (run, cell).
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from diaspark.functions.broadcast import per_run
 
+QUANTILES = 100
+
+
+def place(score: str) -> Column:
+    """Where a score lies among the ascending quantiles ``_edges`` of its run, from 0 to 1."""
+    below = F.greatest(F.size(F.filter("_edges", lambda e: e <= F.col(score))), F.lit(1))
+    low, high = F.element_at("_edges", below), F.try_element_at("_edges", below + 1)
+    inside = F.when(high > low, F.greatest((F.col(score) - low) / (high - low), F.lit(0.0))).otherwise(0.0)
+    return (below - 1 + inside) / F.lit(QUANTILES)
+
 
 def density_qvalues(rows: DataFrame, score: str, decoy: str = "decoy", bins: int = 512, out: str = "qvalue") -> DataFrame:
-    scored = rows.filter(F.col(score).isNotNull())
-    rng = scored.groupBy("run_id").agg(F.min(score).alias("_lo"), F.max(score).alias("_hi"))
-    width = F.greatest((F.col("_hi") - F.col("_lo")) / F.lit(bins), F.lit(1e-12))
-    cell = F.least(F.floor((F.col(score) - F.col("_lo")) / width), F.lit(bins - 1)).cast("int")
-    with_cell = scored.join(per_run(rng), "run_id").withColumn("_cell", cell)
+    """``rows`` with the q-value of each score; null scores get null and don't count."""
+    names, scored = rows.columns, rows.filter(F.col(score).isNotNull())
+    edges = scored.groupBy("run_id").agg(F.percentile_approx(score, [i / QUANTILES for i in range(QUANTILES + 1)], 10000).alias("_edges"))
+    width = F.lit(1 / bins)
+    cell = F.least(F.floor(F.col("_place") * bins), F.lit(bins - 1)).cast("int")
+    with_cell = scored.join(per_run(edges), "run_id").withColumn("_place", place(score)).withColumn("_cell", cell)
     hist = with_cell.groupBy("run_id", decoy, "_cell").agg(F.count(F.lit(1)).alias("_n"))
     # Silverman bandwidth in grid cells, per run and class.
     bw = (
         with_cell.groupBy("run_id", decoy)
-        .agg(F.stddev_pop(score).alias("_sd"), F.count(F.lit(1)).alias("_cnt"), F.first(width).alias("_w"))
+        .agg(F.stddev_pop("_place").alias("_sd"), F.count(F.lit(1)).alias("_cnt"), F.first(width).alias("_w"))
         .select(
             "run_id",
             decoy,
@@ -64,5 +75,5 @@ def density_qvalues(rows: DataFrame, score: str, decoy: str = "decoy", bins: int
     q = tails.select("run_id", "_cell", fdr.alias("_fdr")).select(
         "run_id", "_cell", F.min("_fdr").over(w_asc).alias(out)
     )
-    joined = rows.join(per_run(rng), "run_id", "left").withColumn("_cell", cell)
-    return joined.join(q, ["run_id", "_cell"], "left").select(*rows.columns, out)
+    joined = rows.join(per_run(edges), "run_id", "left").withColumn("_place", F.when(F.col(score).isNotNull(), place(score))).withColumn("_cell", cell)
+    return joined.join(per_run(q), ["run_id", "_cell"], "left").select(*names, out)

@@ -98,14 +98,19 @@ def learn_weights(
     ss_iteration_fdr: float = 0.01,
     rounds: int = 3,
     seed: int = 11,
+    most_missing: float = 0.1,
 ) -> list[tuple[str, float]]:
     """Weights per sub-score, averaged over ``xeval_num_iter`` precursor splits.
 
-    Peak groups that lack a sub-score do not train; they stay in the tables that the model
-    is applied to. A sub-score that no peak group has gets weight 0."""
-    known = rows.agg(*[F.count(c).alias(c) for c in features]).first()
-    usable = [c for c in features if known[c]]
-    data = rows.select("run_id", "precursor_id", "feature_id", "decoy", *usable).dropna(subset=usable)
+    All peak groups train; one that lacks a sub-score takes the mean of all others there. A model gives
+    no score to a peak group that lacks a sub-score it uses, so one that more than ``most_missing``
+    of the peak groups lack gets weight 0."""
+    means = rows.agg(F.count(F.lit(1)).alias("rows"), *(F.count(c).alias(f"n_{c}") for c in features), *(F.avg(c).alias(c) for c in features)).first()
+    usable = [c for c in features if means[f"n_{c}"] > (1 - most_missing) * means["rows"]]
+    if not usable:
+        return [(c, 0.0) for c in features]
+    filled = [F.coalesce(c, F.lit(round(means[c], 12))).alias(c) for c in usable]
+    data = rows.select("run_id", "precursor_id", "feature_id", "decoy", *filled).checkpoint()  # read in every round
     first, sign = best_single_subscore(data, usable)
     total = np.zeros(len(usable))
     fits = 0

@@ -10,12 +10,17 @@ scoring stays a whole-stage-codegen projection.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from diaspark.functions.columns import DEFAULT_FRAGMENT_WEIGHTS, linear_score, rt_length
 from diaspark.operators.fdr import qvalue_points
+from diaspark.session import path_exists
 from diaspark.sources.schemas import CLASSIFIER_FEATURES
 
 MODEL_SCHEMA = T.StructType(
@@ -64,15 +69,27 @@ class LinearModel:
         return cls(terms, intercept)
 
 
-def save_model(model: LinearModel, spark: SparkSession, path: str) -> None:
-    """Store the model table with the position of each term, as the order of summation decides
-    the last bits of a score; a single small file, replaced as a whole."""
+#: What can score fragments: a model table, or any fitted classification pipeline.
+Scorer = LinearModel | PipelineModel
+
+
+def save_model(model: Scorer, spark: SparkSession, path: str) -> None:
+    """Store a model at ``path``, in place of what is there.
+
+    A pipeline has its own form. A linear model is a table in one small file, with the position of
+    each term, as the order of summation decides the last bits of a score."""
+    if isinstance(model, PipelineModel):
+        model.write().overwrite().save(path)
+        return
     rows = [(i, *row) for i, row in enumerate(model.to_rows())]
     stored = T.StructType([T.StructField("position", T.IntegerType(), False), *MODEL_SCHEMA])
     spark.createDataFrame(rows, stored).coalesce(1).write.mode("overwrite").parquet(path)
 
 
-def load_model(spark: SparkSession, path: str) -> LinearModel:
+def load_model(spark: SparkSession, path: str) -> Scorer:
+    """The model that :func:`save_model` stored."""
+    if path_exists(spark, path, "text", "metadata"):  # only a pipeline has this part
+        return PipelineModel.load(path)
     rows = spark.read.parquet(path)
     order = [r["feature_name"] for r in rows.orderBy("position").collect() if r["feature_name"] != "intercept"]
     return LinearModel.from_frame(rows, order)
@@ -85,10 +102,21 @@ def with_features(rows: DataFrame) -> DataFrame:
     return rows.withColumn("rt_length", rt_length())
 
 
-def fragment_scores(fragments: DataFrame, model: LinearModel | None = None, score_col: str = "fragment_score") -> DataFrame:
+def pipeline_scores(rows: DataFrame, model: PipelineModel, score_col: str) -> DataFrame:
+    """Rows with the margin for class 1 of any fitted classification pipeline over the twelve features.
+    A row that lacks a feature has no score."""
+    known = reduce(Column.__and__, (F.col(c).isNotNull() for c in CLASSIFIER_FEATURES))
+    given = F.struct(*rows.columns).alias("_row")
+    found = model.transform(rows.select(given, *(F.coalesce(c, F.lit(0.0)).alias(c) for c in CLASSIFIER_FEATURES), known.alias("_known")))
+    margin = vector_to_array("rawPrediction")[1]
+    return found.select("_row.*", F.when(F.col("_known"), margin).alias(score_col))
+
+
+def fragment_scores(fragments: DataFrame, model: Scorer | None = None, score_col: str = "fragment_score") -> DataFrame:
     """Rows with the model's score (no q-values)."""
     model = model or LinearModel.default_fragment()
-    scored = with_features(fragments).withColumn(score_col, model.score())
+    rows = with_features(fragments)
+    scored = pipeline_scores(rows, model, score_col) if isinstance(model, PipelineModel) else rows.withColumn(score_col, model.score())
     return scored if "rt_length" in fragments.columns else scored.drop("rt_length")
 
 

@@ -22,8 +22,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from diaspark.functions.broadcast import per_run
 from diaspark.functions.columns import target_label
 from diaspark.operators.fdr import target_decoy_qvalues
+from diaspark.operators.metrics import precision_threshold
 from diaspark.operators.scoring import LinearModel, with_features
 from diaspark.sources.schemas import CLASSIFIER_FEATURES
 
@@ -120,7 +122,8 @@ def cv_probability(
     ridge: float = 1.0,
     seed: int = 7,
 ) -> DataFrame:
-    """Per row: P(target) from the logistic model of its run fitted on the other fold."""
+    """Per row: P(target) from the logistic model of its run fitted on the other fold, or one half if
+    the other fold is empty. ``rows`` is read in every round, so it should be stored."""
     spark = rows.sparkSession
     k = len(features)
     data = assign_folds(complete(rows, features), seed).select(
@@ -134,15 +137,18 @@ def cv_probability(
     stats = data.groupBy("run_id", "fold").agg(*st_aggs)
     for c in features:
         stats = stats.withColumn(f"s_{c}", F.when(F.coalesce(F.col(f"s_{c}"), F.lit(0.0)) == 0, 1.0).otherwise(F.col(f"s_{c}")))
-    groups = [(r["run_id"], r["fold"]) for r in stats.select("run_id", "fold").collect()]
+    # Rounded and fixed, so that every round and every rerun standardises alike.
+    rounded = [(r["run_id"], r["fold"], *(float(f"{r[n]:.12g}") for n in stats.columns[2:])) for r in stats.collect()]
+    stats = spark.createDataFrame(rounded, stats.schema)
+    groups = [row[:2] for row in rounded]
     beta = {g: np.zeros(k + 1) for g in groups}
 
     def with_model(df: DataFrame, model_fold: Column) -> DataFrame:
         b = spark.createDataFrame(
             [(g[0], g[1], [float(x) for x in beta[g]]) for g in groups], "run_id long, mfold int, beta array<double>"
         )
-        j = df.withColumn("mfold", model_fold).join(F.broadcast(b), ["run_id", "mfold"]).join(
-            F.broadcast(stats.withColumnRenamed("fold", "mfold")), ["run_id", "mfold"]
+        j = df.withColumn("mfold", model_fold).join(F.broadcast(b), ["run_id", "mfold"], "left").join(
+            F.broadcast(stats.withColumnRenamed("fold", "mfold")), ["run_id", "mfold"], "left"
         )
         z = [(F.col(c) - F.col(f"m_{c}")) / F.col(f"s_{c}") for c in features]
         bcols = [F.col("beta")[i] for i in range(k + 1)]
@@ -171,7 +177,7 @@ def cv_probability(
             # Rounded so that reruns give identical models whatever the summation order.
             beta[g] = np.round(beta[g] + step, 10)
     scored = with_model(data, F.lit(1) - F.col("fold"))
-    return scored.select("run_id", "feature_id", "transition_id", "fold", "decoy", F.col("p").alias("probability"))
+    return scored.select("run_id", "feature_id", "transition_id", "fold", "decoy", F.coalesce("p", F.lit(0.5)).alias("probability"))
 
 
 def confident_joint_labels(probs: DataFrame) -> DataFrame:
@@ -230,6 +236,15 @@ def noise_pruned_model(rows: DataFrame, probs_labelled: DataFrame) -> tuple[Line
     return model, removed
 
 
+def precise_model(rows: DataFrame, first: LinearModel, min_precision: float = 0.9) -> LinearModel:
+    """Refit scaler and model on all decoys and the targets that reach the lowest score of ``first`` at
+    which their run's precision is ``min_precision``. A run without such a score adds no target."""
+    scored = rows.withColumn("score", first.score())
+    lowest = precision_threshold(scored.where("score IS NOT NULL").select("run_id", "decoy", "score"), min_precision).select("run_id", "threshold")
+    kept = scored.join(per_run(lowest), "run_id", "left").where((F.col("decoy") == 1) | F.coalesce(F.col("score") >= F.col("threshold"), F.lit(False)))
+    return fit_fragment_classifier(kept.drop("score", "threshold"))
+
+
 def qvalue_filtered_model(rows: DataFrame, max_q: float = 0.01) -> tuple[LinearModel, LinearModel]:
     """Fit, score, keep decoys and the targets under ``max_q``, refit scaler and model.
 

@@ -114,7 +114,9 @@ def roc_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def precision_threshold(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lowest score threshold reaching 90% target precision per run."""
-    return metrics.precision_threshold(metric_rows(Tables(spark, sf_dir)))
+    tables = Tables(spark, sf_dir)
+    runs = tables["run_files"].select(F.col("id").alias("run_id")).distinct()
+    return runs.join(metrics.precision_threshold(metric_rows(tables)), "run_id", "left")
 
 
 def score_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:

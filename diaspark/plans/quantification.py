@@ -14,7 +14,7 @@ from diaspark.functions.columns import DEFAULT_FDR
 from diaspark.operators import fragments as fr
 from diaspark.operators import matrix as mx
 from diaspark.operators import quantify as qt
-from diaspark.operators.scoring import LinearModel, fragment_qvalue_points, fragment_scores, save_model
+from diaspark.operators.scoring import LinearModel, Scorer, fragment_qvalue_points, fragment_scores, save_model
 from diaspark.operators.fdr import attach_qvalues
 from diaspark.sources.tables import Tables
 
@@ -44,7 +44,7 @@ def training_set(spark: SparkSession, sf_dir: str) -> DataFrame:
     return fr.training_set(Tables(spark, sf_dir))
 
 
-def scored_fragments(tables: Tables, model: LinearModel | None = None) -> DataFrame:
+def scored_fragments(tables: Tables, model: Scorer | None = None) -> DataFrame:
     """All fragment-table columns plus ``fragment_score`` and per-run ``fragment_qvalue``.
 
     The scored rows feed both the q-value points and the rows they are joined back to."""
@@ -76,7 +76,7 @@ def fragment_qvalues(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def write_scored_fragments(
-    spark: SparkSession, sf_dir: str, out_dir: str, model: LinearModel | None = None
+    spark: SparkSession, sf_dir: str, out_dir: str, model: Scorer | None = None
 ) -> None:
     """Write the scored fragment table partitioned by run, and the model beside it."""
     model = model or LinearModel.default_fragment()
@@ -96,7 +96,7 @@ def write_fragment_table(spark: SparkSession, sf_dir: str, out_dir: str) -> None
 def precursor_quantities(
     tables: Tables,
     method: str = "top3",
-    model: LinearModel | None = None,
+    model: Scorer | None = None,
     max_peakgroup_qvalue: float = DEFAULT_FDR,
     max_fragment_qvalue: float = DEFAULT_FDR,
     dedupe_shared: bool = False,
@@ -114,7 +114,7 @@ def precursor_quantities(
     )
 
 
-def scores_and_points(tables: Tables, model: LinearModel | None = None) -> tuple[DataFrame, DataFrame]:
+def scores_and_points(tables: Tables, model: Scorer | None = None) -> tuple[DataFrame, DataFrame]:
     """Scored fragment rows (without q-values) and the per-run q-value of every distinct
     score. Both are read several times by the roll-up, which Spark's exchange reuse serves."""
     scored = fragment_scores(fr.fragment_table(tables), model)
@@ -150,7 +150,7 @@ def approx_median_intensity(spark: SparkSession, sf_dir: str) -> DataFrame:
 def matrix_long(
     tables: Tables,
     method: str = "top3",
-    model: LinearModel | None = None,
+    model: Scorer | None = None,
     max_peakgroup_qvalue: float = DEFAULT_FDR,
     max_fragment_qvalue: float = DEFAULT_FDR,
 ) -> DataFrame:

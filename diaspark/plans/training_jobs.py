@@ -13,20 +13,29 @@ from diaspark.operators.peakgroup_model import learn_weights, training_peakgroup
 from diaspark.operators.peakgroups import subsample_runs
 from diaspark.operators.scoring import LinearModel, load_model, save_model
 from diaspark.plans.quantification import matrix_long, scored_fragments
+from diaspark.sources.schemas import CLASSIFIER_FEATURES
 from diaspark.sources.tables import Tables
 
 
+TRAINING = ["run_id", "feature_id", "transition_id", "decoy", "target", *CLASSIFIER_FEATURES]
+
+
 def _rows(tables: Tables) -> DataFrame:
     return tr.feature_rows(training_set(tables))
 
 
+def stored_rows(tables: Tables) -> DataFrame:
+    """The training rows, joined once and stored, for methods that read them in many rounds."""
+    return _rows(tables).select(*TRAINING).checkpoint()
+
+
 def standardize_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mean and population scale of the twelve classifier features over all runs."""
     return tr.standardize_fit(_rows(Tables(spark, sf_dir)))
 
 
 def fragment_classifier(tables: Tables) -> LinearModel:
-    return tr.fit_fragment_classifier(_rows(tables))
+    return tr.fit_fragment_classifier(stored_rows(tables))
 
 
 def train_fragment_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -41,7 +50,7 @@ def train_and_save_fragment_classifier(spark: SparkSession, sf_dir: str, path: s
 
 
 def cv_probabilities(tables: Tables) -> DataFrame:
-    return tr.cv_probability(_rows(tables))
+    return tr.cv_probability(stored_rows(tables)).checkpoint()
 
 
 def cv_probability(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -57,9 +66,11 @@ def confident_joint(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def noise_pruned(tables: Tables) -> tuple[LinearModel, DataFrame]:
-    rows = _rows(tables)
-    labelled = tr.confident_joint_labels(tr.cv_probability(rows))
-    return tr.noise_pruned_model(rows, labelled)
+    return noise_pruned_from(stored_rows(tables))
+
+
+def noise_pruned_from(rows: DataFrame) -> tuple[LinearModel, DataFrame]:
+    return tr.noise_pruned_model(rows, tr.confident_joint_labels(tr.cv_probability(rows).checkpoint()))
 
 
 def train_noise_pruned(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -78,7 +89,7 @@ def write_noise_pruned(spark: SparkSession, sf_dir: str, out_dir: str) -> Linear
 
 def train_qvalue_filtered(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Model table refitted on decoys and the targets under 1% FDR."""
-    _, model = tr.qvalue_filtered_model(_rows(Tables(spark, sf_dir)))
+    _, model = tr.qvalue_filtered_model(stored_rows(Tables(spark, sf_dir)))
     return model.to_frame(spark)
 
 

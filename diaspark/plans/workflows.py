@@ -24,7 +24,8 @@ from diaspark.operators import rt
 from diaspark.operators.audit import require_valid_library
 from diaspark.operators.fragments import run_names
 from diaspark.plans.quantification import matrix_long
-from diaspark.plans.training_jobs import learned_peakgroup_weights
+from diaspark.operators.scoring import Scorer
+from diaspark.plans.training_jobs import fragment_classifier, learned_peakgroup_weights
 from diaspark.sources.tables import Tables
 
 
@@ -60,12 +61,16 @@ def rescored_tables(
     return t
 
 
-def optimized_workflow(spark: SparkSession, sf_dir: str, continue_on_invalid_library: bool = False) -> DataFrame:
+def optimized_workflow(spark: SparkSession, sf_dir: str, model: Scorer | None = None, continue_on_invalid_library: bool = False) -> DataFrame:
     """Classifier-side workflow with the default peak-group weights; long matrix (top3).
 
-    Stops first when the assay library fails its checks, unless told to continue."""
-    require_valid_library(Tables(spark, sf_dir), continue_on_invalid_library)
-    return matrix_long(rescored_tables(spark, sf_dir, DEFAULT_PEAKGROUP_WEIGHTS, "feature_id"))
+    Fragments are scored by ``model``, for example one that ``load_model`` read, or else by a
+    classifier trained on these runs. Stops first when the assay library fails its checks, unless
+    told to continue."""
+    tables = Tables(spark, sf_dir)
+    require_valid_library(tables, continue_on_invalid_library)
+    model = model or fragment_classifier(tables)
+    return matrix_long(rescored_tables(spark, sf_dir, DEFAULT_PEAKGROUP_WEIGHTS, "feature_id"), model=model)
 
 
 def candidates(tables: Tables, names: DataFrame) -> DataFrame:

@@ -64,12 +64,13 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     return state_dir(spark, job, *(x for folder in inputs for x in (os.path.abspath(folder), fingerprint(spark, folder))))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a stored Parquet table exists at ``path`` (any file system Spark reads)."""
+def path_exists(spark: SparkSession, path: str, kind: str = "parquet", part: str = "") -> bool:
+    """Whether a table stored as ``kind`` exists at ``path``, or in its folder ``part`` (any file
+    system that Spark reads)."""
     from pyspark.errors import AnalysisException
 
     try:
-        spark.read.parquet(path).schema
+        spark.read.format(kind).load(os.path.join(path, part) if part else path).schema
         return True
     except AnalysisException:
         return False
