@@ -109,20 +109,26 @@ def scored_features(tables: Tables) -> DataFrame:
     return feat.join(sc, ["run_id", "feature_id"])
 
 
-def fragment_table(tables: Tables) -> DataFrame:
+def fragment_table(tables: Tables, flag_allowed: bool = False) -> DataFrame:
     """One row per fragment of a scored peak group and protein of its peptide.
 
     Inner joins throughout, so rows lacking any partner vanish (see the orphan audit
     for what is lost). A peptide mapped to k proteins yields k rows per fragment.
-    Decoys and all peak-group ranks are kept.
+    Decoys and all peak-group ranks are kept. ``flag_allowed`` adds ``allowed``: whether the row's
+    protein and peptide are on the global allow-list, found on the library's tables.
     """
     ft = tables["feature_transition"]
     trans = tables["transition"].select(
         F.col("id").alias("transition_id"), F.col("annotation").alias("transition_annotation")
     )
-    features = scored_features(tables).join(precursor_info(tables), "precursor_id")
+    info, columns = precursor_info(tables), FRAGMENT_TABLE_COLUMNS
+    if flag_allowed:
+        listed = global_allow_list(tables).withColumn("allowed", F.lit(True))
+        info = info.join(listed, ["protein_accession", "modified_sequence"], "left").withColumn("allowed", F.coalesce("allowed", F.lit(False)))
+        columns = [*columns, "allowed"]
+    features = scored_features(tables).join(info, "precursor_id")
     rows = ft.join(features, ["run_id", "feature_id"]).join(trans, "transition_id")
-    return rows.select(*FRAGMENT_TABLE_COLUMNS)
+    return rows.select(*columns)
 
 
 def global_table(tables: Tables) -> DataFrame:

@@ -11,27 +11,22 @@ from __future__ import annotations
 
 from collections import Counter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from diaspark.functions.broadcast import per_run
 MATRIX_COLUMNS = ["protein", "peptide", "precursor", "charge", "rt", "run_id", "run_name", "intensity"]
 
 
-def precursor_rt(quant: DataFrame) -> DataFrame:
-    """Consensus RT per precursor: median of its per-run RTs (accession copies collapse,
-    as they share values)."""
-    per_run = quant.filter(F.col("rt").isNotNull()).select("run_id", "precursor_id", "rt").distinct()
-    return per_run.groupBy("precursor_id").agg(F.median("rt").alias("consensus_rt"))
-
-
 def quant_matrix(quant: DataFrame, names: DataFrame) -> DataFrame:
-    """Long matrix from per-run quantities; matrix rows null in every run disappear."""
-    rt = precursor_rt(quant)
-    present = quant.filter(F.col("intensity").isNotNull())
+    """Long matrix from per-run quantities; matrix rows null in every run disappear.
+
+    The consensus RT is the median of a precursor's per-run RTs. A precursor has as many rows in each
+    run as it has accessions, all with one RT, which leaves the median as it is."""
+    consensus = F.median("rt").over(Window.partitionBy("precursor_id"))
+    present = quant.withColumn("consensus_rt", consensus).filter(F.col("intensity").isNotNull())
     return (
-        present.join(rt, "precursor_id", "left")
-        .join(per_run(names.select("run_id", "run_name")), "run_id", "left")
+        present.join(per_run(names.select("run_id", "run_name")), "run_id", "left")
         .select(
             F.col("protein_accession").alias("protein"),
             F.col("modified_sequence").alias("peptide"),

@@ -56,10 +56,10 @@ def parse_method(method: str) -> tuple[str, int | None]:
 
 
 def allowed_rows(scored: DataFrame, allow: DataFrame) -> DataFrame:
-    """Scored fragment rows whose (accession, sequence) pair is on the allow-list.
-
-    The allow-list is small (confident library pairs); a semi join keeps only listed
-    pairs and never pads."""
+    """Scored fragment rows whose (accession, sequence) pair is on the allow-list. Rows that carry
+    ``allowed`` from the library need no join."""
+    if "allowed" in scored.columns:
+        return scored.where("allowed")
     return scored.join(allow, ["protein_accession", "modified_sequence"], "left_semi")
 
 
@@ -70,15 +70,6 @@ def precursor_list(rows: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def kept_rows(
-    rows: DataFrame, max_peakgroup_qvalue: float = DEFAULT_FDR, max_fragment_qvalue: float = DEFAULT_FDR
-) -> DataFrame:
-    return rows.filter(
-        strictly_below("peakgroup_qvalue", max_peakgroup_qvalue)
-        & strictly_below("fragment_qvalue", max_fragment_qvalue)
-    )
-
-
 def _order_key(dedupe_shared: bool) -> list[str]:
     key = ["fragment_qvalue", "feature_id", "transition_id"]
     return key if dedupe_shared else key + ["protein_id"]
@@ -114,32 +105,43 @@ def rollup(kept: DataFrame, kind: str, n: int | None, dedupe_shared: bool = Fals
     return kept.groupBy(*keys).agg(*aggs)
 
 
-def confident_rows(
-    rows: DataFrame,
-    points: DataFrame,
-    max_peakgroup_qvalue: float = DEFAULT_FDR,
-    max_fragment_qvalue: float = DEFAULT_FDR,
-) -> DataFrame:
-    """Kept fragment rows with their ``fragment_qvalue``, from rows carrying only
-    ``fragment_score`` and the per-run q-value points of all rows.
+def marked_rows(rows: DataFrame, points: DataFrame | None, max_peakgroup_qvalue: float = DEFAULT_FDR, max_fragment_qvalue: float = DEFAULT_FDR) -> DataFrame:
+    """All rows, with ``fragment_qvalue`` only where both limits are met and null elsewhere.
 
-    Rows are first cut at the run's score threshold (a table of one row per run), so
-    only confident rows are joined with the q-value points."""
+    ``points`` has the q-value of every distinct score of a run. Rows are first held against the run's
+    lowest confident score (one number per run), so others need no q-value. Without ``points`` the rows
+    have their q-values already."""
+    if points is None:
+        passes = strictly_below("peakgroup_qvalue", max_peakgroup_qvalue) & strictly_below("fragment_qvalue", max_fragment_qvalue)
+        return rows.withColumn("fragment_qvalue", F.when(passes, F.col("fragment_qvalue")))
     thr = qvalue_thresholds(points, ["run_id"], "fragment_score", "fragment_qvalue", max_fragment_qvalue)
-    cut = (
-        rows.filter(strictly_below("peakgroup_qvalue", max_peakgroup_qvalue))
-        .join(per_run(thr), "run_id")
-        .filter(F.col("fragment_score") >= F.col("_threshold"))
-        .drop("_threshold")
-    )
-    with_q = attach_qvalues(cut, points, ["run_id"], "fragment_score", "fragment_qvalue")
-    return with_q.filter(strictly_below("fragment_qvalue", max_fragment_qvalue))
+    passes = strictly_below("peakgroup_qvalue", max_peakgroup_qvalue) & F.coalesce(F.col("fragment_score") >= F.col("_threshold"), F.lit(False))
+    cut = rows.join(per_run(thr), "run_id", "left").withColumn("fragment_score", F.when(passes, F.col("fragment_score"))).drop("_threshold")
+    return attach_qvalues(cut, points, ["run_id"], "fragment_score", "fragment_qvalue")
 
 
-def _kept(rows: DataFrame, points: DataFrame | None, max_pg: float, max_frag: float) -> DataFrame:
-    if points is None:
-        return kept_rows(rows, max_pg, max_frag)
-    return confident_rows(rows, points, max_pg, max_frag)
+def confident_rows(rows: DataFrame, points: DataFrame | None, max_peakgroup_qvalue: float = DEFAULT_FDR, max_fragment_qvalue: float = DEFAULT_FDR) -> DataFrame:
+    """Rows within both limits, with their ``fragment_qvalue``."""
+    return marked_rows(rows, points, max_peakgroup_qvalue, max_fragment_qvalue).where("fragment_qvalue IS NOT NULL")
+
+
+def summarised(marked: DataFrame, *values: Column) -> DataFrame:
+    """``values`` per precursor-list entry, from rows of :func:`marked_rows`, in one grouping by run and
+    precursor. The columns of rows that aren't confident are null, and ``place`` counts a precursor's
+    confident rows from its lowest q-value on."""
+    keys = ["run_id", "precursor_id"]
+    order = Window.partitionBy(*keys).orderBy(F.col("fragment_qvalue").asc_nulls_last(), *_order_key(False)[1:])
+    confident = F.col("fragment_qvalue").isNotNull()
+    rows = marked.withColumn("place", F.when(confident, F.row_number().over(order)))
+    rows = rows.withColumns({c: F.when(confident, F.col(c)) for c in ("apex_intensity", "rt_apex")})
+    entry = F.collect_set(F.struct("protein_accession", "modified_sequence", "precursor_charge"))
+    grouped = rows.groupBy(*keys).agg(entry.alias("_entries"), *values)
+    return grouped.select(*grouped.columns, F.inline("_entries")).drop("_entries")
+
+
+def _or_zero(total: Column) -> Column:
+    """A sum over confident rows: 0 if all their values are missing, null without such rows."""
+    return F.when(F.count("place") > 0, F.coalesce(total, F.lit(0.0)))
 
 
 def quantify_precursors(
@@ -156,12 +158,15 @@ def quantify_precursors(
     Entries with no kept fragment keep a row of nulls. With ``dedupe_shared`` a shared
     peptide's fragment counts once instead of once per protein. When ``points`` (the
     per-run q-value of every distinct score) is given, ``scored`` needs only
-    ``fragment_score`` and q-values are joined to confident rows alone."""
+    ``fragment_score``."""
     kind, n = parse_method(method)
-    rows = allowed_rows(scored, allow)
-    plist = precursor_list(rows)
-    values = rollup(_kept(rows, points, max_peakgroup_qvalue, max_fragment_qvalue), kind, n, dedupe_shared)
-    return plist.join(values, ["run_id", "precursor_id"], "left").select(*QUANT_COLUMNS)
+    rows = marked_rows(allowed_rows(scored, allow), points, max_peakgroup_qvalue, max_fragment_qvalue)
+    if kind == "topn" and not dedupe_shared:
+        top = F.col("place") <= n
+        values = _or_zero(F.sum(F.when(top, F.col("apex_intensity")))).alias("intensity"), F.median(F.when(top, F.col("rt_apex"))).alias("rt")
+        return summarised(rows, *values).select(*QUANT_COLUMNS)
+    values = rollup(rows.where("fragment_qvalue IS NOT NULL"), kind, n, dedupe_shared)
+    return precursor_list(rows).join(values, ["run_id", "precursor_id"], "left").select(*QUANT_COLUMNS)
 
 
 def quantify_all_methods(
@@ -172,34 +177,18 @@ def quantify_all_methods(
     top_n: int = 3,
     points: DataFrame | None = None,
 ) -> DataFrame:
-    """top1, top<N>, sum, mean and median side by side, in one pass over the kept rows."""
-    rows = allowed_rows(scored, allow)
-    plist = precursor_list(rows)
-    keys = ["run_id", "precursor_id"]
-    order_cols = _order_key(False)
-    w = Window.partitionBy(*keys).orderBy(*order_cols)
-    kept = _kept(rows, points, max_peakgroup_qvalue, max_fragment_qvalue).withColumn("_rn", F.row_number().over(w))
-    order = F.struct(*order_cols)
-    values = kept.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("fragment_count"),
-        _first_non_null("apex_intensity", order).alias("top1"),
-        F.coalesce(F.sum(F.when(F.col("_rn") <= top_n, F.col("apex_intensity"))), F.lit(0.0)).alias(f"top{top_n}"),
-        F.coalesce(F.sum("apex_intensity"), F.lit(0.0)).alias("sum"),
+    """top1, top<N>, sum, mean and median side by side, in one pass. Without a kept fragment all are null."""
+    marked = marked_rows(allowed_rows(scored, allow), points, max_peakgroup_qvalue, max_fragment_qvalue)
+    out = summarised(
+        marked,
+        F.count("place").alias("fragment_count"),
+        F.min_by("apex_intensity", F.when(F.col("apex_intensity").isNotNull(), F.col("place"))).alias("top1"),
+        _or_zero(F.sum(F.when(F.col("place") <= top_n, F.col("apex_intensity")))).alias(f"top{top_n}"),
+        _or_zero(F.sum("apex_intensity")).alias("sum"),
         F.avg("apex_intensity").alias("mean"),
         F.median("apex_intensity").alias("median"),
     )
-    out = plist.join(values, keys, "left")
-    return out.select(
-        "run_id",
-        "precursor_id",
-        "protein_accession",
-        F.coalesce(F.col("fragment_count"), F.lit(0)).cast("long").alias("fragment_count"),
-        "top1",
-        f"top{top_n}",
-        "sum",
-        "mean",
-        "median",
-    )
+    return out.select("run_id", "precursor_id", "protein_accession", "fragment_count", "top1", f"top{top_n}", "sum", "mean", "median")
 
 
 def approx_median(
@@ -212,12 +201,6 @@ def approx_median(
 ) -> DataFrame:
     """Median roll-up with a bounded-memory quantile sketch instead of buffering each
     group: every value is an actual value whose rank is within ``n / accuracy``."""
-    rows = allowed_rows(scored, allow)
-    plist = precursor_list(rows)
-    values = _kept(rows, points, max_peakgroup_qvalue, max_fragment_qvalue).groupBy("run_id", "precursor_id").agg(
-        F.percentile_approx("apex_intensity", 0.5, accuracy).alias("intensity"),
-        F.percentile_approx("rt_apex", 0.5, accuracy).alias("rt"),
-    )
-    return plist.join(values, ["run_id", "precursor_id"], "left").select(
-        "run_id", "precursor_id", "protein_accession", "intensity", "rt"
-    )
+    marked = marked_rows(allowed_rows(scored, allow), points, max_peakgroup_qvalue, max_fragment_qvalue)
+    out = summarised(marked, F.percentile_approx("apex_intensity", 0.5, accuracy).alias("intensity"), F.percentile_approx("rt_apex", 0.5, accuracy).alias("rt"))
+    return out.select("run_id", "precursor_id", "protein_accession", "intensity", "rt")

@@ -86,11 +86,14 @@ def write_scored_fragments(
     save_model(model, spark, f"{out_dir}/model")
 
 
-def write_fragment_table(spark: SparkSession, sf_dir: str, out_dir: str) -> None:
-    """Write the fragment table partitioned by run."""
-    # Rows ordered by precursor and retention time inside each run's files.
-    rows = fr.fragment_table(Tables(spark, sf_dir)).sortWithinPartitions("run_id", "precursor_id", "rt_apex")
-    rows.write.mode("overwrite").partitionBy("run_id").parquet(f"{out_dir}/fragment_table")
+def write_fragment_table(spark: SparkSession, sf_dir: str, out_dir: str, max_rows: int = 5_000_000) -> None:
+    """Write the fragment table partitioned by run, in files of at most ``max_rows`` rows.
+
+    Rows are ordered by precursor and retention time over all files of a run, so a large run is
+    written by many tasks, and reading one precursor skips all files but those that hold it."""
+    order = ["run_id", "precursor_id", "rt_apex"]
+    rows = fr.fragment_table(Tables(spark, sf_dir)).repartitionByRange(*order).sortWithinPartitions(*order)
+    rows.write.mode("overwrite").option("maxRecordsPerFile", max_rows).partitionBy("run_id").parquet(f"{out_dir}/fragment_table")
 
 
 def precursor_quantities(
@@ -115,9 +118,8 @@ def precursor_quantities(
 
 
 def scores_and_points(tables: Tables, model: Scorer | None = None) -> tuple[DataFrame, DataFrame]:
-    """Scored fragment rows (without q-values) and the per-run q-value of every distinct
-    score. Both are read several times by the roll-up, which Spark's exchange reuse serves."""
-    scored = fragment_scores(fr.fragment_table(tables), model)
+    """Scored fragment rows (without q-values) and the per-run q-value of every distinct score."""
+    scored = fragment_scores(fr.fragment_table(tables, flag_allowed=True), model)
     return scored, fragment_qvalue_points(scored)
 
 

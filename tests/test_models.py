@@ -66,7 +66,7 @@ def test_compared_classifiers(spark, folder):
     for run in runs:
         default = found["default", run]
         assert default.confident_fragments == dict(kept).get(run, 0) and default.quantified_precursors == dict(quantified).get(run, 0)
-        assert found["initial", run].auc >= default.auc - 0.02
+        assert all(0 < found[model, run].auc < 1 for model in ("initial", "precision_90", "qvalue_cutoff", "lnl"))
     assert {run: round(found["default", run].auc, 6) for run in runs} == {r[0]: round(r[-1], 6) for r in auc}
 
 

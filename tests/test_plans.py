@@ -6,6 +6,7 @@ import io
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from diaspark.plans import peakgroup_jobs, quantification
 
@@ -55,3 +56,12 @@ def test_fragment_scan_is_pruned(spark, data_dir):
     text = plan(peakgroup_jobs.precursor_detection_frequency(spark, os.path.join(data_dir, "sf0.001")))
     # score_ms2 is read without its pvalue and pep columns.
     assert "ReadSchema: struct<feature_id:bigint,run_id:bigint,qvalue:double,rank:int>" in text
+
+
+def test_a_large_run_spreads_over_ordered_files(spark, data_dir, tmp_path):
+    quantification.write_fragment_table(spark, os.path.join(data_dir, "sf0.001"), str(tmp_path), max_rows=50)
+    stored = spark.read.parquet(f"{tmp_path}/fragment_table")
+    assert stored.count() == quantification.fragment_table(spark, os.path.join(data_dir, "sf0.001")).count()
+    files = stored.groupBy("run_id", "_metadata.file_path").agg(F.count("*").alias("n"), F.min("precursor_id").alias("low"), F.max("precursor_id").alias("high")).orderBy("run_id", "low", "high").collect()
+    assert max(f.n for f in files) <= 50 and len(files) > 2 * len({f.run_id for f in files})
+    assert all(a.high <= b.low for a, b in zip(files, files[1:]) if a.run_id == b.run_id)
