@@ -22,11 +22,12 @@ QUANTILES = 100
 
 
 def place(score: str) -> Column:
-    """Where a score lies among the ascending quantiles ``_edges`` of its run, from 0 to 1."""
-    below = F.greatest(F.size(F.filter("_edges", lambda e: e <= F.col(score))), F.lit(1))
-    low, high = F.element_at("_edges", below), F.try_element_at("_edges", below + 1)
-    inside = F.when(high > low, F.greatest((F.col(score) - low) / (high - low), F.lit(0.0))).otherwise(0.0)
-    return (below - 1 + inside) / F.lit(QUANTILES)
+    """Where a score lies among the ascending quantiles ``_edges`` of its run, from 0 to 1. Equal
+    quantiles count as the first of them."""
+    below = F.size(F.filter("_edges", lambda e: e < F.col(score)))
+    low, high = F.try_element_at("_edges", F.greatest(below, F.lit(1))), F.try_element_at("_edges", below + 1)
+    inside = F.coalesce((F.col(score) - low) / (high - low), F.lit(0.0))
+    return F.when(below == 0, 0.0).otherwise((below - 1 + inside) / F.lit(QUANTILES))
 
 
 def density_qvalues(rows: DataFrame, score: str, decoy: str = "decoy", bins: int = 512, out: str = "qvalue") -> DataFrame:
