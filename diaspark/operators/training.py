@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from diaspark.functions.broadcast import per_run
 from diaspark.functions.columns import target_label
-from diaspark.operators.fdr import target_decoy_qvalues
+from diaspark.operators.fdr import qvalue_points, qvalue_thresholds
 from diaspark.operators.metrics import precision_threshold
 from diaspark.operators.scoring import LinearModel, with_features
 from diaspark.sources.schemas import CLASSIFIER_FEATURES
@@ -250,6 +250,9 @@ def qvalue_filtered_model(rows: DataFrame, max_q: float = 0.01) -> tuple[LinearM
 
     Returns (first model, refitted model)."""
     first = fit_fragment_classifier(rows)
-    scored = target_decoy_qvalues(rows.withColumn("_s", first.score()), ["run_id"], "_s", "decoy", out="_q")
-    keep = scored.filter((F.col("decoy") == 1) | (F.coalesce(F.col("_q") < F.lit(max_q), F.lit(False))))
-    return first, fit_fragment_classifier(keep.drop("_s", "_q"))
+    scored = rows.withColumn("_s", first.score())
+    # A run's lowest passing score says the same as a q-value on every row, without shuffling the rows.
+    lowest = qvalue_thresholds(qvalue_points(scored, ["run_id"], "_s"), ["run_id"], "_s", "qvalue", max_q).checkpoint()
+    passes = F.coalesce(F.col("_s") >= F.col("_threshold"), F.lit(False))
+    keep = scored.join(per_run(lowest), "run_id", "left").filter((F.col("decoy") == 1) | passes)
+    return first, fit_fragment_classifier(keep.drop("_s", "_threshold"))

@@ -13,6 +13,7 @@ from diaspark.operators.peakgroup_model import learn_weights, training_peakgroup
 from diaspark.operators.peakgroups import subsample_runs
 from diaspark.operators.scoring import LinearModel, load_model, save_model
 from diaspark.plans.quantification import matrix_long, scored_fragments
+from diaspark.session import stored
 from diaspark.sources.schemas import CLASSIFIER_FEATURES
 from diaspark.sources.tables import Tables
 
@@ -26,7 +27,7 @@ def _rows(tables: Tables) -> DataFrame:
 
 def stored_rows(tables: Tables) -> DataFrame:
     """The training rows, joined once and stored, for methods that read them in many rounds."""
-    return _rows(tables).select(*TRAINING).checkpoint()
+    return stored(_rows(tables).select(*TRAINING))
 
 
 def standardize_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ def train_and_save_fragment_classifier(spark: SparkSession, sf_dir: str, path: s
 
 
 def cv_probabilities(tables: Tables) -> DataFrame:
-    return tr.cv_probability(stored_rows(tables)).checkpoint()
+    return stored(tr.cv_probability(stored_rows(tables)))
 
 
 def cv_probability(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -70,7 +71,7 @@ def noise_pruned(tables: Tables) -> tuple[LinearModel, DataFrame]:
 
 
 def noise_pruned_from(rows: DataFrame) -> tuple[LinearModel, DataFrame]:
-    return tr.noise_pruned_model(rows, tr.confident_joint_labels(tr.cv_probability(rows).checkpoint()))
+    return tr.noise_pruned_model(rows, tr.confident_joint_labels(stored(tr.cv_probability(rows))))
 
 
 def train_noise_pruned(spark: SparkSession, sf_dir: str) -> DataFrame:
