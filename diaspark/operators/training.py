@@ -27,6 +27,7 @@ from diaspark.functions.columns import target_label
 from diaspark.operators.fdr import qvalue_points, qvalue_thresholds
 from diaspark.operators.metrics import precision_threshold
 from diaspark.operators.scoring import LinearModel, with_features
+from diaspark.session import stored
 from diaspark.sources.schemas import CLASSIFIER_FEATURES
 
 STATS_SCHEMA = "feature_name string, rows long, mean double, scale double"
@@ -229,7 +230,7 @@ def noise_pruned_model(rows: DataFrame, probs_labelled: DataFrame) -> tuple[Line
         "run_id", "feature_id", "transition_id", "given"
     )
     kept = rows.join(flagged, ["run_id", "feature_id", "transition_id"], "left_anti")
-    model = fit_fragment_classifier(kept)
+    model = fit_fragment_classifier(stored(kept.select("target", *CLASSIFIER_FEATURES)))  # fitting reads it repeatedly
     removed = flagged.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("removed"), F.count_if(F.col("given") == 0).alias("removed_decoys")
     )

@@ -23,3 +23,8 @@ def shuffles_of_fits(monkeypatch, job):
 def test_filtering_by_qvalue_shuffles_no_rows(spark, data_dir, monkeypatch):
     rows = training_jobs.stored_rows(Tables(spark, os.path.join(data_dir, "sf0.001")))
     assert shuffles_of_fits(monkeypatch, lambda: training.qvalue_filtered_model(rows)) == [0, 0]
+
+
+def test_pruned_rows_are_joined_once(spark, data_dir, monkeypatch):
+    rows = training_jobs.stored_rows(Tables(spark, os.path.join(data_dir, "sf0.001")))
+    assert shuffles_of_fits(monkeypatch, lambda: training_jobs.noise_pruned_from(rows)) == [0]
