@@ -241,7 +241,7 @@ def precise_model(rows: DataFrame, first: LinearModel, min_precision: float = 0.
     """Refit scaler and model on all decoys and the targets that reach the lowest score of ``first`` at
     which their run's precision is ``min_precision``. A run without such a score adds no target."""
     scored = rows.withColumn("score", first.score())
-    lowest = precision_threshold(scored.where("score IS NOT NULL").select("run_id", "decoy", "score"), min_precision).select("run_id", "threshold")
+    lowest = precision_threshold(scored.where("score IS NOT NULL").select("run_id", "decoy", "score"), min_precision).select("run_id", "threshold").checkpoint()
     kept = scored.join(per_run(lowest), "run_id", "left").where((F.col("decoy") == 1) | F.coalesce(F.col("score") >= F.col("threshold"), F.lit(False)))
     return fit_fragment_classifier(kept.drop("score", "threshold"))
 

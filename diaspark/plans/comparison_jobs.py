@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from diaspark.functions.broadcast import per_run
 from diaspark.functions.columns import DEFAULT_FDR
 from diaspark.operators import training as tr
-from diaspark.operators.fdr import attach_qvalues
+from diaspark.operators.fdr import qvalue_thresholds
 from diaspark.operators.fragments import fragment_table, global_allow_list, run_names
 from diaspark.operators.matrix import write_wide_matrix
 from diaspark.operators.metrics import score_auc
@@ -20,8 +20,16 @@ from diaspark.operators.quantify import quantify_precursors
 from diaspark.operators.scoring import LinearModel, fragment_qvalue_points, save_model, with_features
 from diaspark.plans.quantification import matrix_long
 from diaspark.plans.training_jobs import noise_pruned_from, stored_rows
+from diaspark.session import stored
+from diaspark.sources.schemas import CLASSIFIER_FEATURES
 from diaspark.sources.tables import Tables
 
+#: What scoring and quantifying need of a fragment row.
+SCORED = [
+    "run_id", "feature_id", "transition_id", "protein_id", "precursor_id", "protein_accession", "modified_sequence", "precursor_charge",
+    "apex_intensity", "rt_apex", "peakgroup_qvalue", "decoy", "allowed", *CLASSIFIER_FEATURES,
+]
+
 
 def trained_models(rows: DataFrame) -> dict[str, LinearModel]:
     """The default score and the four trained classifiers, by name."""
@@ -54,9 +62,11 @@ def compare_models(tables: Tables, training: DataFrame, models: dict[str, Linear
     """Per model and run: how well scores tell targets from decoys, the confident target fragments, and
     the precursors that get an intensity."""
     numbered = numbered_views(tables, models)
-    scored = in_views(fragment_table(tables), models, numbered)
-    points = fragment_qvalue_points(scored)
-    confident = attach_qvalues(scored.where("decoy = 0"), points, ["run_id"], "fragment_score", "fragment_qvalue").where(F.col("fragment_qvalue") < DEFAULT_FDR)
+    scored = in_views(stored(with_features(fragment_table(tables, flag_allowed=True)).select(*SCORED)), models, numbered)
+    # Only confident scores decide here, a small part of all distinct ones.
+    points = stored(fragment_qvalue_points(scored).where(F.col("fragment_qvalue") < DEFAULT_FDR))
+    lowest = qvalue_thresholds(points, ["run_id"], "fragment_score", "fragment_qvalue", DEFAULT_FDR)
+    confident = scored.where("decoy = 0").join(per_run(lowest), "run_id").where("fragment_score >= _threshold")
     fragments = confident.groupBy("run_id").agg(F.count(F.lit(1)).alias("confident_fragments"))
     quantities = quantify_precursors(scored, global_allow_list(tables), points=points).where("intensity IS NOT NULL")
     precursors = quantities.groupBy("run_id").agg(F.count_distinct("precursor_id").alias("quantified_precursors"))
