@@ -42,7 +42,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Documents without ten consecutive words of a benchmark text. Of two texts under one id, each
     stays or goes by itself."""
     rows = docs.withColumn("row", F.xxhash64("doc_id", "text"))
-    found = decontamination.phrase_matches(decontamination.positional_index(rows, id_col="row"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), n=10)
+    found = decontamination.document_matches(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), n=10, id_col="row")
     return rows.join(found.where("n_hit > 0").select(F.col("doc_id").alias("row")), "row", "left_anti").select(*COLUMNS)
 
 

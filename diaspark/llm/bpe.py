@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from diaspark.llm.words import blocks, mix, powers
+from diaspark.llm.words import blocks, hashed_spans, mix
 
 #: Kinds of characters in lower-cased Latin texts. A run of letters is a word, and so are one digit,
 #: a run of other characters, and 's 't 'm 'd 're 've 'll; white space is dropped.
@@ -184,6 +184,7 @@ def _classes() -> np.ndarray:
 
 
 CLASSES = _classes()
+CODE_VALUES = mix(np.arange(1, 0x2101, dtype=np.uint64))
 
 
 def latin_words(joined: str) -> Words:
@@ -206,9 +207,7 @@ def latin_words(joined: str) -> Words:
     end = kind > 0
     end[:-1] &= start[1:] | (kind[1:] == 0)
     a, b = np.flatnonzero(start), np.flatnonzero(end) + 1
-    up, down = powers(len(code))
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(np.arange(1, 0x2101, dtype=np.uint64))[code] * up[: len(code)])])
-    _, first, which = np.unique(mix((total[b] - total[a]) * down[a]), return_index=True, return_inverse=True)
+    _, first, which = np.unique(hashed_spans(code, CODE_VALUES, a, b), return_index=True, return_inverse=True)
     return Words([joined[x:y] for x, y in zip(a[first].tolist(), b[first].tolist())], which.ravel(), a)
 
 

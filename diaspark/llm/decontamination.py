@@ -33,6 +33,20 @@ def _lists(values: np.ndarray | pa.Array, ends: np.ndarray) -> pa.Array:
     return pa.LargeListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int64()), values).cast(pa.list_(values.type))
 
 
+def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in blocks(batches, 1, SEGMENT_BYTES):
+        words, offsets = hashed_words(batch.column(1), LETTERS_DIGITS)
+        words = words.view(np.int64)
+        sizes = np.diff(offsets)
+        starts = offsets[:-1] + GAP * np.arange(len(sizes))
+        at = np.arange(len(words)) + GAP * np.repeat(np.arange(len(sizes)), sizes)
+        order = np.argsort(words, kind="stable")
+        words = words[order]
+        last = np.flatnonzero(np.append(words[1:] != words[:-1], True)) if len(words) else np.zeros(0, np.int64)
+        row = [batch.column(0), starts, sizes.astype(np.int32), words[last], (last + 1).astype(np.int32), at[order]]
+        yield pa.RecordBatch.from_arrays([_lists(x, np.array([len(x)])) for x in row], names=[c.split()[0] for c in INDEX_SCHEMA.split(", ")])
+
+
 def positional_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per segment of about four megabytes of text: its documents, their first
     positions and sizes in words, its distinct tokens, and each token's sorted positions.
@@ -40,20 +54,7 @@ def positional_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     A null or empty text has no tokens and stays in the index with size 0; repeated rows are
     documents of their own, and so are rows without an id; other columns are ignored; an empty table gives an empty index."""
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, 1, SEGMENT_BYTES):
-            words, offsets = hashed_words(batch.column(1), LETTERS_DIGITS)
-            words = words.view(np.int64)
-            sizes = np.diff(offsets)
-            starts = offsets[:-1] + GAP * np.arange(len(sizes))
-            at = np.arange(len(words)) + GAP * np.repeat(np.arange(len(sizes)), sizes)
-            order = np.argsort(words, kind="stable")
-            words = words[order]
-            last = np.flatnonzero(np.append(words[1:] != words[:-1], True)) if len(words) else np.zeros(0, np.int64)
-            row = [batch.column(0), starts, sizes.astype(np.int32), words[last], (last + 1).astype(np.int32), at[order]]
-            yield pa.RecordBatch.from_arrays([_lists(x, np.array([len(x)])) for x in row], names=[c.split()[0] for c in INDEX_SCHEMA.split(", ")])
-
-    return docs.select(F.col(id_col).cast("bigint"), F.col(text_col).cast("string")).mapInArrow(build, INDEX_SCHEMA)
+    return docs.select(F.col(id_col).cast("bigint"), F.col(text_col).cast("string")).mapInArrow(_segments, INDEX_SCHEMA)
 
 
 class Phrases:
@@ -151,6 +152,36 @@ def _lists_of(values: pa.Array, counts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), values)
 
 
+def _benchmark_texts(benchmark: DataFrame, n: int, slack: int, id_col: str, text_col: str, block_chars: int) -> tuple[DataFrame, int]:
+    """Ids and texts of a benchmark, and the number of blocks in which it is searched."""
+    if not 0 < n + slack < GAP:
+        raise ValueError(f"n + slack must be between 1 and {GAP - 1}")
+    texts = benchmark.select(F.col(id_col).cast("string").alias("i"), F.coalesce(F.col(text_col), F.lit("")).alias("t"))
+    return texts, 1 + (texts.agg(F.sum(F.length("t"))).first()[0] or 0) // block_chars
+
+
+def _phrases(texts: DataFrame, n: int):
+    return texts.sparkSession.sparkContext.broadcast(Phrases([(r.i, r.t) for r in texts.collect()], n))
+
+
+def document_matches(
+    docs: DataFrame, benchmark: DataFrame, n: int = 10, slack: int = 0, id_col: str = "doc_id", text_col: str = "text", block_chars: int = 8_000_000
+) -> DataFrame:
+    """:func:`phrase_matches` for documents whose index isn't kept; ``benchmark`` has ``item_id`` and
+    ``text``. If it is one block, each segment is searched by the Python process that has just indexed
+    it, so that a task holds one such process and not two."""
+    texts, n_blocks = _benchmark_texts(benchmark, n, slack, "item_id", "text", block_chars)
+    if n_blocks > 1:
+        return phrase_matches(positional_index(docs, id_col, text_col), benchmark, n, slack, block_chars=block_chars)
+    search = _search(_phrases(texts, n), slack)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["segment", *(c.split()[0] for c in INDEX_SCHEMA.split(", "))]
+        return search(pa.RecordBatch.from_arrays([pa.array([i]), *x.columns], names=names) for i, x in enumerate(_segments(batches)))
+
+    return docs.select(F.col(id_col).cast("bigint"), F.col(text_col).cast("string")).mapInArrow(run, MATCH_SCHEMA).drop("segment", "ordinal")
+
+
 def phrase_matches(
     index: DataFrame, benchmark: DataFrame, n: int = 10, slack: int = 0, id_col: str = "item_id", text_col: str = "text", block_chars: int = 8_000_000
 ) -> DataFrame:
@@ -165,19 +196,14 @@ def phrase_matches(
     The benchmark is the query set: it is taken in blocks of at most about ``block_chars``
     characters, and each block goes to all segments. One block needs no shuffle. With more,
     each block's matches are stored in the checkpoint folder and then joined per document."""
-    if not 0 < n + slack < GAP:
-        raise ValueError(f"n + slack must be between 1 and {GAP - 1}")
-    spark = index.sparkSession
-    texts = benchmark.select(F.col(id_col).cast("string").alias("i"), F.coalesce(F.col(text_col), F.lit("")).alias("t"))
-    n_blocks = 1 + (texts.agg(F.sum(F.length("t"))).first()[0] or 0) // block_chars
+    texts, n_blocks = _benchmark_texts(benchmark, n, slack, id_col, text_col, block_chars)
     numbered = index.withColumn("segment", F.monotonically_increasing_id())
     if n_blocks > 1:
         numbered = numbered.checkpoint()
     numbered = numbered.select("segment", *index.columns)
     parts = []
     for b in range(n_blocks):
-        rows = texts.where(F.pmod(F.xxhash64("i", "t"), F.lit(n_blocks)) == b).collect()
-        phrases = spark.sparkContext.broadcast(Phrases([(r.i, r.t) for r in rows], n))
+        phrases = _phrases(texts.where(F.pmod(F.xxhash64("i", "t"), F.lit(n_blocks)) == b), n)
         found = numbered.mapInArrow(_search(phrases, slack), MATCH_SCHEMA)
         if n_blocks > 1:
             found = found.checkpoint()

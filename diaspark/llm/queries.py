@@ -46,8 +46,7 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents that hold ten consecutive words of a benchmark text, and of which."""
-    index = decontamination.positional_index(_table(spark, sf_dir, "documents"))
-    found = decontamination.phrase_matches(index, _table(spark, sf_dir, "benchmark"), n=10)
+    found = decontamination.document_matches(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"), n=10)
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"), F.sha2(F.array_join(F.sort_array("items"), ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated")
     )

@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
+#: Characters hashed at once. Sums and powers take many bytes for each.
+PIECE = 1 << 16
 BASE = 0x9E3779B97F4A7C15
 
 #: Bytes that belong to words. A byte over 0x7F is part of a letter outside ASCII.
@@ -34,7 +36,7 @@ BYTE_VALUES[ord("A") : ord("Z") + 1] = BYTE_VALUES[ord("a") : ord("z") + 1]
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """At least ``n`` powers of BASE and of its inverse, from 0 on, modulo 2**64."""
-    return _powers(max(BLOCK_BYTES, 1 << n.bit_length()))
+    return _powers(max(PIECE, 1 << (n - 1).bit_length()))
 
 
 @lru_cache(maxsize=1)
@@ -44,6 +46,23 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up), np.cumprod(down)
 
 
+def hashed_spans(codes: np.ndarray, values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the stretches ``codes[start:end]``, which are in order and don't overlap. A code counts
+    with its entry in ``values``. Where a stretch lies doesn't change its hash, so long input is taken
+    in pieces, which bounds the memory."""
+    out, a = np.empty(len(start), np.uint64), 0
+    while a < len(start):
+        b = max(a + 1, int(np.searchsorted(end, start[a] + PIECE, side="right")))
+        first, last = int(start[a]), int(end[b - 1])
+        up, down = powers(last - first)
+        total = np.zeros(last - first + 1, np.uint64)
+        np.cumsum(values[codes[first:last]] * up[: last - first], out=total[1:])
+        opens = start[a:b] - first
+        out[a:b] = (total[end[a:b] - first] - total[opens]) * down[opens]
+        a = b
+    return mix(out)
+
+
 def hashed_words(texts: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of ``texts`` in order, and the offsets of each text's words: those
     of text ``i`` are ``hashes[offsets[i]:offsets[i + 1]]``. A null text has no words."""
@@ -60,10 +79,7 @@ def hashed_words(texts: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, n
     opens[1:] &= ~word[:-1] | first[1:-1]
     closes[:-1] &= ~word[1:] | first[1:-1]
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    up, down = powers(len(raw))
-    total = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[raw] * up[: len(raw)], out=total[1:])
-    return mix((total[end] - total[start]) * down[start]), np.searchsorted(start, bounds)
+    return hashed_spans(raw, BYTE_VALUES, start, end), np.searchsorted(start, bounds)
 
 
 def blocks(batches: Iterator[pa.RecordBatch], text_column: int, most_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:

@@ -3,12 +3,15 @@
 import itertools
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from corpus_pipeline import drop_contaminated, keep_first_of_similar
-from diaspark.llm.decontamination import phrase_matches, positional_index
+from diaspark.llm.decontamination import document_matches, phrase_matches, positional_index
 from diaspark.llm.jaccard_join import similar_components
+from diaspark.llm.words import NOT_SPACE, PIECE, hashed_words
 
 VOCABULARY = [f"w{i}" for i in range(60)] + ["the", "é", "of"]
 
@@ -95,6 +98,19 @@ def test_phrases_equal_brute_force(spark, texts, block):
     assert all(sum(p.end - p.start for p in r.passages) == r.n_hit for r in found)
 
 
+def test_documents_are_indexed_and_searched_by_one_python_process(spark, texts, capsys):
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(None, texts[20])], "doc_id long, text string")
+    items = spark.createDataFrame([("a", texts[20]), ("b", texts[-1]), ("c", "w1 W2"), ("d", None)], "item_id string, text string")
+    kept = sorted(map(str, phrase_matches(positional_index(docs), items, n=6).collect()))
+    for block in (8_000_000, 60):
+        found = document_matches(docs, items, n=6, block_chars=block)
+        assert sorted(map(str, found.select("doc_id", "n_words", "n_hit").collect())) == sorted(map(str, phrase_matches(positional_index(docs), items, n=6).select("doc_id", "n_words", "n_hit").collect()))
+    found = document_matches(docs, items, n=6)
+    assert sorted(map(str, found.collect())) == kept
+    found.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+
+
 def test_contaminated_documents_go_by_row(spark, tmp_path):
     passage = " ".join(f"b{i}" for i in range(12))
     spark.createDataFrame([("x", passage)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
@@ -118,3 +134,15 @@ def test_slack_finds_words_that_moved(spark):
     assert {r.doc_id: r.n_hit > 0 for r in phrase_matches(index, item, n=4, slack=1).collect()} == {1: True, 2: False}
     assert all(r.n_hit == 0 for r in phrase_matches(index, item, n=4).collect())
     assert phrase_matches(index, item.where("item_id < 0")).count() == 2
+
+
+def test_words_of_long_texts_are_hashed_in_little_memory():
+    words = [f"w{i % 5000}" for i in range(700_000)] + ["x" * (3 * PIECE), "w1"]
+    text = pa.array([" ".join(words), None, "w1 w2"])
+    tracemalloc.start()
+    hashes, offsets = hashed_words(text, NOT_SPACE)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert offsets.tolist() == [0, len(words), len(words), len(words) + 2] and peak < 16 * text.nbytes
+    assert (hashes[:5000] == hashes[5000:10_000]).all() and len(set(hashes.tolist())) == 5001
+    assert hashes[-3] == hashes[-2] == hashes[1] and hashes[-1] == hashes[2]
