@@ -7,9 +7,12 @@ precursor and run -> long matrix with consensus retention time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from diaspark.functions.broadcast import in_slices
 from diaspark.functions.columns import DEFAULT_FDR
 from diaspark.operators import fragments as fr
 from diaspark.operators import matrix as mx
@@ -56,6 +59,33 @@ def _score_points(scored: DataFrame) -> DataFrame:
     return attach_qvalues(scored, points, ["run_id"], "fragment_score", "fragment_qvalue")
 
 
+def scored_fragments_by_run(tables: Tables) -> DataFrame:
+    """The rows of :func:`scored_fragments` under the default model, dealt to tasks by run for storing.
+
+    A fragment has many measured columns, so these are moved only once. Annotations and q-values are
+    found for rows of a few columns, which then meet the fragments of their peak group."""
+    key, score = ["run_id", "feature_id"], LinearModel.default_fragment().score()
+    fragments = tables["feature_transition"].where("feature_id IS NOT NULL").withColumn("fragment_score", score)
+    groups = fr.scored_features(tables).join(fr.precursor_info(tables), "precursor_id")
+    # An id that the library has several times gives as many rows.
+    nth = F.row_number().over(Window.partitionBy("id").orderBy("annotation"))
+    names = tables["transition"].select(F.col("id").alias("transition_id"), F.col("annotation").alias("transition_annotation"), nth.alias("nth"))
+    known = fragments.select(*key, "transition_id", (F.col("fragment_score") + 0.0).alias("fragment_score")).join(names, "transition_id")  # no -0.0
+    points = fragment_qvalue_points(known.join(groups.select(*key, "decoy"), key))
+    known = attach_qvalues(known, points, ["run_id"], "fragment_score", "fragment_qvalue")
+
+    parts = {"fragment": fragments, "peakgroup": groups, "known": known}
+    packed = [rows.select(*key, F.struct(*(c for c in rows.columns if c not in key)).alias(name)) for name, rows in parts.items()]
+    together = in_slices(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), packed), fragments, "feature_id")
+    peakgroup = Window.partitionBy("run_id", "slice", "feature_id")
+    met = together.select(*key, "fragment", F.collect_list("peakgroup").over(peakgroup).alias("peakgroups"), F.collect_set("known").over(peakgroup).alias("known"))
+    own = F.filter("known", lambda k: (k.transition_id == F.col("fragment.transition_id")) & k.fragment_score.eqNullSafe(F.col("fragment.fragment_score")))
+    own = F.transform(own, lambda k: F.struct(k.transition_annotation.alias("transition_annotation"), k.fragment_qvalue.alias("fragment_qvalue")))
+    rows = met.where("fragment IS NOT NULL").select(*key, "fragment", "peakgroups", F.inline(own))
+    rows = rows.select(*key, "fragment.*", "transition_annotation", "fragment_qvalue", F.inline("peakgroups"))
+    return rows.select(*fr.FRAGMENT_TABLE_COLUMNS, "fragment_score", "fragment_qvalue")
+
+
 def score_fragments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Default-model fragment scores and per-run q-values, one row per fragment-table row."""
     return scored_fragments(Tables(spark, sf_dir)).select(

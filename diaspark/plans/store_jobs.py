@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from diaspark.operators import alignment, matrix, quantify, rt
 from diaspark.operators.audit import require_valid_library
 from diaspark.operators.fragments import global_allow_list, run_names
-from diaspark.plans.quantification import scored_fragments
+from diaspark.plans.quantification import scored_fragments_by_run
 from diaspark.session import state_dir
 from diaspark.sources.store import Store, store_tables, stored_counts
 
@@ -36,7 +36,7 @@ def refresh_experiment(spark: SparkSession, sf_dir: str, store_dir: str | None =
         made[name] = store.part(name, tables.state, make, partition_by)
         return made[name]
 
-    scored = result("scored_fragments", lambda: scored_fragments(tables), ("run_id",))
+    scored = result("scored_fragments", lambda: scored_fragments_by_run(tables), ("run_id",))
     quantities = result("precursor_quantities", lambda: quantify.quantify_precursors(scored, global_allow_list(tables)))
     result("quant_matrix", lambda: matrix.quant_matrix(quantities, names))
     result("run_qc", lambda: rt.run_qc_metrics(tables))

@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from diaspark.functions.broadcast import per_run
+from diaspark.functions.broadcast import in_slices, per_run
 from diaspark.session import fingerprint, path_exists
-from diaspark.sources.schemas import LIBRARY_TABLES, RUN_TABLES, SCHEMAS
+from diaspark.sources.schemas import LIBRARY_TABLES, RUN_TABLE_KEYS, RUN_TABLES, SCHEMAS
 from diaspark.sources.tables import Tables, nan_as_null, read_raw, table_path
 
 
@@ -64,14 +64,13 @@ class Store:
         return self.spark.read.schema(columns).parquet(part.path).select(*columns.names)
 
     def part(self, name: str, state: str, make: Callable[[], DataFrame], partition_by: tuple[str, ...] = ()) -> DataFrame:
-        """The part of this name and state, made only if the store lacks it."""
+        """The part of this name and state, made only if the store lacks it. Each task writes a file to
+        every folder of ``partition_by`` that it has rows for, so a folder's rows should be in few tasks."""
         for part in self._entries("parts", PART):
             if (part.name, part.state) == (name, state):
                 return self._read(part)
         rows = make()
         part = Row(name=name, state=state, path=f"{self.folder}/data/{name}/{uuid.uuid4().hex}", columns=rows.schema.json())
-        if partition_by:  # rows of a run go to few files; large runs are split
-            rows = rows.hint("rebalance", *map(F.col, partition_by))
         rows.write.partitionBy(*partition_by).parquet(part.path)
         self._enter("parts", PART, [tuple(part)])
         return self._read(part)
@@ -114,13 +113,15 @@ def store_tables(store: Store, src_dir: str) -> StoredTables:
     for name in SCHEMAS:
         check_declared_schema(spark, table_path(src_dir, name), name)
     states = {name: fingerprint(spark, table_path(src_dir, name)) for name in SCHEMAS}
-    cleaned = lambda name: nan_as_null(read_raw(spark, src_dir, name)).distinct()
+    delivered = lambda name: nan_as_null(read_raw(spark, src_dir, name))
     frames, set_aside = {}, {}
     for name in ["run_files", *LIBRARY_TABLES]:
-        frames[name] = store.part(name, states[name], lambda: cleaned(name))
+        frames[name] = store.part(name, states[name], lambda: delivered(name).distinct())
     runs = frames["run_files"].select(F.col("id").alias("run_id"), F.lit(1).alias("listed")).distinct()
     for name in RUN_TABLES:
-        marked = lambda: cleaned(name).join(per_run(runs), "run_id", "left").withColumn("known", F.coalesce("listed", F.lit(0))).drop("listed")
+        # Copies meet in the task that writes their slice of the run, so one shuffle serves both.
+        once = lambda: in_slices(delivered(name), delivered(name), *RUN_TABLE_KEYS[name]).distinct().drop("slice")
+        marked = lambda: once().join(per_run(runs), "run_id", "left").withColumn("known", F.coalesce("listed", F.lit(0))).drop("listed")
         states[name] += states["run_files"]
         rows = store.part(name, states[name], marked, ("known", "run_id"))
         frames[name], set_aside[name] = (rows.where(F.col("known") == k).select(*SCHEMAS[name].names) for k in (1, 0))

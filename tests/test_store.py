@@ -1,4 +1,5 @@
 import os
+import re
 import shutil
 
 import pytest
@@ -6,8 +7,10 @@ from pyspark.sql import functions as F
 
 from diaspark.operators.audit import LibraryValidationError
 from diaspark.plans import store_jobs
+from diaspark.plans.quantification import scored_fragments, scored_fragments_by_run
 from diaspark.sources.deliveries import delivered_rows, merge_delivery
 from diaspark.sources.store import SchemaMismatchError, Store, store_tables
+from diaspark.sources.tables import Tables, read_raw
 
 RESULTS = ["scored_fragments", "precursor_quantities", "quant_matrix", "run_qc", "aligned_peakgroups"]
 
@@ -99,3 +102,42 @@ def test_merging_does_not_depend_on_the_order_of_deliveries(spark, tmp_path):
         assert {r.score for r in conflicts.collect()} == {2.0, 2.5}
         outcomes.append({(r.run_id, r.feature_id, r.score, r.conflicting) for r in delivered_rows(spark, store, "score_ms2").collect()})
     assert outcomes[0] == outcomes[1] == outcomes[2] == {(1, 1, 2.0, True), (1, 1, 2.5, True), (1, 2, 3.0, False), (1, 3, 1.0, False), (2, 1, 1.0, False)}
+
+
+def test_stored_scores_move_the_measured_columns_once(spark, data_dir):
+    tables = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    take = lambda name, n: tables[name].orderBy(*tables[name].columns[:3]).limit(n)
+    fragments, library, groups = take("feature_transition", 40), take("transition", 60), take("feature", 20)
+    lost = fragments.withColumns({"transition_id": F.lit(-1).cast("long"), "total_mi": F.lit(1.0)})  # not in the library
+    twice = fragments.withColumn("total_mi", F.lit(2.0))  # the same keys and scores
+    for name, more in {
+        "feature_transition": [lost, twice, fragments.withColumn("var_xcorr_shape", F.lit(None).cast("double")), fragments.withColumn("feature_id", F.lit(None).cast("long"))],
+        "transition": [library.withColumn("product_mz", F.lit(1.0)), library.withColumn("annotation", F.lit("y1^1"))],
+        "feature": [groups.withColumn("exp_rt", F.col("exp_rt") + 1)],
+    }.items():
+        rows = tables[name]
+        for extra in more:
+            rows = rows.unionByName(extra)
+        tables.override(name, rows, cleaned=True)
+    spark.conf.set("spark.sql.debug.maxToStringFields", 200)
+    try:
+        by_run = scored_fragments_by_run(tables)
+        mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        shuffled = re.findall(r"\) Exchange\nInput.*", by_run._jdf.queryExecution().explainString(mode))
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert len(shuffled) > 1 and sum("fragment#" in s or "total_mi" in s for s in shuffled) == 1
+    by_run, plain = by_run.localCheckpoint(), scored_fragments(tables).localCheckpoint()
+    assert by_run.columns == plain.columns and by_run.count() == plain.count() > tables["feature_transition"].count() / 2
+    assert by_run.exceptAll(plain).count() == plain.exceptAll(by_run).count() == 0
+
+
+def test_delivered_rows_are_stored_once_in_few_files(spark, delivery, tmp_path):
+    nameless = lambda df: df.limit(5).withColumn("run_id", F.lit(None).cast("long"))
+    replace(spark, delivery, "feature_transition", lambda df: df.unionByName(df).unionByName(nameless(df)))
+    tables = store_tables(Store(spark, str(tmp_path / "store")), delivery)
+    kept, aside = tables["feature_transition"], tables.set_aside["feature_transition"]
+    stored = kept.unionByName(aside)
+    assert stored.count() == read_raw(spark, delivery, "feature_transition").distinct().count()
+    assert aside.where("run_id IS NULL").count() == 5
+    assert len(set(stored.inputFiles())) == stored.select("run_id").distinct().count()
